@@ -96,9 +96,13 @@ def with_position(
     ).drop("_bucket", "_okey", "_obucket", "_offset")
 
 
+def _stat_columns(columns: dict[str, str | tuple[str, str]], stat: str) -> dict[str, tuple[str, str]]:
+    return {o: (v, stat) if isinstance(v, str) else v for o, v in columns.items()}
+
+
 def rolling_row_stats(
     df: DataFrame,
-    columns: dict[str, str],
+    columns: dict[str, str | tuple[str, str]],
     window: int = 30,
     min_count: int | None = None,
     stat: str = "mean",
@@ -111,7 +115,8 @@ def rolling_row_stats(
 ) -> DataFrame:
     """Add rolling ``stat`` columns over ``window`` rows per ``key``.
 
-    ``columns`` maps output column name to input column name. ``order`` is
+    ``columns`` maps output column name to an input column name (using
+    ``stat``) or to an (input column, stat) pair. ``order`` is
     the row order within a key (ascending, nulls first). With
     ``sorted_output`` the result is globally ordered by key and ``order``,
     sharing the window's exchange (range partitioning on key and chunk).
@@ -122,10 +127,11 @@ def rolling_row_stats(
     if not 1 <= min_count <= window:
         raise ValueError("min_count must be between 1 and window")
     base_cols = df.columns
+    specs = _stat_columns(columns, stat)
 
     if not split_hot_keys:
         w = Window.partitionBy(key).orderBy(*_order_cols(order)).rowsBetween(-(window - 1), 0)
-        out = df.withColumns({o: _frame_stat(F.col(i), w, stat, min_count) for o, i in columns.items()})
+        out = df.withColumns({o: _frame_stat(F.col(i), w, st, min_count) for o, (i, st) in specs.items()})
         if sorted_output:
             out = out.orderBy(F.col(key).asc_nulls_first(), *_order_cols(order))
         return out
@@ -141,7 +147,7 @@ def rolling_row_stats(
     if sorted_output:
         x = x.repartitionByRange(F.col(key).asc_nulls_first(), F.col("_chunk"))
     w = Window.partitionBy(key, "_chunk").orderBy("_pos").rowsBetween(-(window - 1), 0)
-    out = x.withColumns({o: _frame_stat(F.col(i), w, stat, min_count) for o, i in columns.items()})
+    out = x.withColumns({o: _frame_stat(F.col(i), w, st, min_count) for o, (i, st) in specs.items()})
     out = out.where(F.col("_shift") == 0)
     if sorted_output:
         out = out.sortWithinPartitions(F.col(key).asc_nulls_first(), "_pos")

@@ -253,3 +253,75 @@ SELECT symbol, security_name, trade_date, open_px, high_px, low_px, close_px, ad
        CASE WHEN n_adj = 30 THEN m_adj END AS adj_close_rolling_med
 FROM w
 """
+
+
+# ------------------------------------------------------------ rolling variants
+
+
+def rolling_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The true 30-row rolling median of adjusted close beside its rolling mean."""
+    clean_rows = cleaning.clean(raw_table(spark, data_dir), sort=False)
+    both = rolling.rolling_row_stats(
+        clean_rows,
+        {"adj_close_rolling_mean": ("adj_close", "mean"), "adj_close_rolling_median": ("adj_close", "median")},
+        window=WINDOW_ROWS,
+        min_count=WINDOW_ROWS,
+        key="symbol",
+        order=FEATURE_ORDER,
+    )
+    return both.select(
+        "symbol", "security_name", "trade_date", "adj_close", "adj_close_rolling_mean", "adj_close_rolling_median"
+    )
+
+
+def rolling_window_stats(
+    spark: SparkSession, data_dir: str, window: int = 20, min_count: int = 15, stat: str = "median"
+) -> DataFrame:
+    """Rolling ``stat`` (mean or median) of volume and adjusted close over ``window`` rows,
+    NULL below ``min_count`` values. With 30, 30 and mean it equals the feature table."""
+    clean_rows = cleaning.clean(raw_table(spark, data_dir), sort=False)
+    out = rolling.rolling_row_stats(
+        clean_rows,
+        {"volume_stat": "volume", "adj_close_stat": "adj_close"},
+        window=window,
+        min_count=min_count,
+        stat=stat,
+        key="symbol",
+        order=FEATURE_ORDER,
+    )
+    return out.select("symbol", "security_name", "trade_date", "volume", "adj_close", "volume_stat", "adj_close_stat")
+
+
+def rolling_calendar_mean(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Means of volume and adjusted close over the ``days`` calendar days ending on each row's date."""
+    clean_rows = cleaning.clean(raw_table(spark, data_dir), sort=False)
+    out = rolling.rolling_calendar_mean(
+        clean_rows, {"vol_mean_30d": "volume", "adj_close_mean_30d": "adj_close"}, days=days
+    )
+    return out.select("symbol", "security_name", "trade_date", "volume", "adj_close", "vol_mean_30d", "adj_close_mean_30d")
+
+
+ROLLING_MEDIAN_PRICE_SQL = f"""
+WITH clean AS ({CLEAN_PRICES_SQL}),
+w AS (
+  SELECT *, count(adj_close) OVER f AS n, avg(adj_close) OVER f AS m,
+         list_sort(list(adj_close) OVER f) AS vals
+  FROM clean
+  WINDOW f AS (PARTITION BY symbol ORDER BY trade_date NULLS FIRST, open_px NULLS FIRST,
+               high_px NULLS FIRST, low_px NULLS FIRST, close_px NULLS FIRST,
+               adj_close NULLS FIRST, volume NULLS FIRST, security_name NULLS FIRST
+               ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, security_name, trade_date, adj_close,
+       CASE WHEN n = 30 THEN m END AS adj_close_rolling_mean,
+       CASE WHEN n = 30 THEN (vals[15] + vals[16]) / 2 END AS adj_close_rolling_median
+FROM w
+"""
+
+ROLLING_CALENDAR_MEAN_SQL = f"""
+WITH clean AS ({CLEAN_PRICES_SQL})
+SELECT symbol, security_name, trade_date, volume, adj_close,
+       avg(volume) OVER f AS vol_mean_30d, avg(adj_close) OVER f AS adj_close_mean_30d
+FROM clean
+WINDOW f AS (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
+"""
