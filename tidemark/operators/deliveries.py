@@ -93,7 +93,7 @@ def delivery_replay(rows: DataFrame) -> DataFrame:
         F.count_if("_is_new").alias("new_days"),
     )
     line_counts = timed.groupBy("delivery_id").agg(
-        F.first("source_file").alias("source_file"),
+        F.min("source_file").alias("source_file"),
         F.min("delivery_time").alias("delivered_at"),
         F.count_distinct("line_no").alias("lines"),
     )
@@ -145,14 +145,14 @@ def delivery_audit(rows: DataFrame) -> DataFrame:
         all_null = all_null & (F.col(c).isNull() | F.isnan(F.col(c)))
     per_line = rows.groupBy("delivery_id", "line_no").agg(
         F.count("*").alias("_copies"),
-        F.first("source_file").alias("source_file"),
+        F.min("source_file").alias("source_file"),
         F.min("delivered_at").alias("_at"),
         F.min("trade_date").alias("_min_date"),
         F.max("trade_date").alias("_max_date"),
         F.count_if(all_null).alias("_all_null"),
     )
     return per_line.groupBy("delivery_id").agg(
-        F.first("source_file").alias("source_file"),
+        F.min("source_file").alias("source_file"),
         F.min("_at").alias("delivered_at"),
         F.sum("_copies").alias("rows"),
         F.count("*").alias("lines"),

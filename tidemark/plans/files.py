@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import deliveries
+from tidemark.plans import prices
 from tidemark.sources import csv_io, storage, tables
 
 
@@ -16,25 +19,42 @@ def lookup_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_root(spark: SparkSession, data_dir: str) -> str:
-    return storage.work_dir(spark, data_dir, "price_files")
+    """A new folder per export: earlier exports stay as they are."""
+    return storage.work_dir(spark, data_dir, "price_files", uuid.uuid4().hex[:12])
 
 
-def export_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current bars as one CSV per source file and return the lines read back."""
+def export_bars(spark: SparkSession, data_dir: str) -> str:
+    """Write the current bars as per-symbol CSV files; returns the export folder."""
     root = export_root(spark, data_dir)
     bars = deliveries.current_bars(tables.price_rows(spark, data_dir))
     csv_io.write_price_files(spark, bars, root)
-    return csv_io.read_price_files_with_lines(spark, root)
+    return root
+
+
+def export_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current bars as one CSV per source file and return the lines read back."""
+    return csv_io.read_price_files_with_lines(spark, export_bars(spark, data_dir))
 
 
 def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the exported ``etfs`` and ``stocks`` folders as raw price rows with symbols.
+    """Scan exported ``etfs`` and ``stocks`` folders as raw price rows with symbols.
 
-    The folders are the output of ``export_symbol_csv`` (written first when
-    missing), laid out like a delivered price archive.
+    The folders are written by ``export_bars`` first, laid out like a
+    delivered price archive.
     """
-    root = export_root(spark, data_dir)
-    if not storage.path_exists(spark, f"{root}/stocks"):
-        export_symbol_csv(spark, data_dir)
+    root = export_bars(spark, data_dir)
     folders = [f"{root}/{folder}" for folder in ("etfs", "stocks") if storage.path_exists(spark, f"{root}/{folder}")]
     return csv_io.scan_price_folders(spark, folders)
+
+
+# ------------------------------------------------------------ reference SQL
+
+LOOKUP_CSV_ROUNDTRIP_SQL = "SELECT * FROM symbol_meta"
+
+EXPORT_SYMBOL_CSV_SQL = f"""
+WITH bars AS ({prices.CURRENT_BARS_SQL})
+SELECT source_file,
+       CAST(1 + row_number() OVER (PARTITION BY source_file ORDER BY trade_date, line_no) AS INTEGER) AS line_no,
+       trade_date, open_px, high_px, low_px, close_px, adj_close, volume
+FROM bars
+"""

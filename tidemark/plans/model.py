@@ -268,3 +268,47 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("volume").isNull()).alias("null_volume_rows"),
         F.min(F.when(both, F.col("trade_date"))).alias("first_feature_date"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL of the exact results, over the input tables; the tests compare
+# the Spark jobs with them in DuckDB.
+
+SPLIT_ASSIGNMENT_SQL = f"""
+WITH f AS ({prices.FEATURE_TABLE_SQL})
+SELECT symbol, trade_date, vol_moving_avg, adj_close_rolling_med, volume,
+       CAST(('0x' || substr(md5('42|' || symbol || '|' || strftime(trade_date, '%Y-%m-%d')), 1, 8)) AS BIGINT) % 100 >= 80
+         AS is_test
+FROM f
+WHERE symbol IS NOT NULL AND security_name IS NOT NULL AND trade_date IS NOT NULL AND open_px IS NOT NULL
+  AND high_px IS NOT NULL AND low_px IS NOT NULL AND close_px IS NOT NULL AND adj_close IS NOT NULL
+  AND volume IS NOT NULL AND vol_moving_avg IS NOT NULL AND adj_close_rolling_med IS NOT NULL
+"""
+
+BASELINE_METRICS_SQL = f"""
+WITH s AS ({SPLIT_ASSIGNMENT_SQL})
+SELECT CASE WHEN is_test THEN 'test' ELSE 'train' END AS split, count(*) AS rows,
+       avg(abs(volume - vol_moving_avg)) AS mae, avg((volume - vol_moving_avg) * (volume - vol_moving_avg)) AS mse
+FROM s GROUP BY 1
+"""
+
+LATEST_FEATURES_SQL = f"""
+WITH f AS ({prices.FEATURE_TABLE_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY trade_date DESC NULLS LAST, open_px DESC NULLS LAST,
+           high_px DESC NULLS LAST, low_px DESC NULLS LAST, close_px DESC NULLS LAST, adj_close DESC NULLS LAST,
+           volume DESC NULLS LAST, security_name DESC NULLS LAST) AS rn
+  FROM f WHERE vol_moving_avg IS NOT NULL AND adj_close_rolling_med IS NOT NULL
+)
+SELECT symbol, trade_date, vol_moving_avg, adj_close_rolling_med, security_name FROM r WHERE rn = 1
+"""
+
+FEATURE_COVERAGE_SQL = f"""
+WITH f AS ({prices.FEATURE_TABLE_SQL})
+SELECT symbol, count(*) AS rows,
+       count_if(vol_moving_avg IS NOT NULL AND adj_close_rolling_med IS NOT NULL) AS feature_rows,
+       count_if(volume IS NULL) AS null_volume_rows,
+       min(CASE WHEN vol_moving_avg IS NOT NULL AND adj_close_rolling_med IS NOT NULL THEN trade_date END)
+         AS first_feature_date
+FROM f GROUP BY symbol
+"""

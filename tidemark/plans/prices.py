@@ -201,7 +201,8 @@ def read_symbol_partitions(spark: SparkSession, path: str, symbol: str | None =
 
 CURRENT_BARS_SQL = """
 WITH lines AS (SELECT DISTINCT * FROM price_rows),
-times AS (SELECT delivery_id, min(delivered_at) AS delivery_time FROM price_rows GROUP BY delivery_id),
+times AS (SELECT delivery_id, min(delivered_at) AS delivery_time FROM price_rows GROUP BY delivery_id
+          /*as_of*/),
 ranked AS (
   SELECT l.*, dense_rank() OVER (
            PARTITION BY l.source_file, l.trade_date
@@ -325,3 +326,51 @@ SELECT symbol, security_name, trade_date, volume, adj_close,
 FROM clean
 WINDOW f AS (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 29 DAYS PRECEDING AND CURRENT ROW)
 """
+
+ROLLING_WINDOW_STATS_SQL = f"""
+WITH clean AS ({CLEAN_PRICES_SQL}),
+w AS (
+  SELECT *,
+    list_sort(list_filter(list(volume) OVER f, lambda x: x IS NOT NULL)) AS v,
+    list_sort(list_filter(list(adj_close) OVER f, lambda x: x IS NOT NULL)) AS a
+  FROM clean
+  WINDOW f AS (PARTITION BY symbol ORDER BY trade_date NULLS FIRST, open_px NULLS FIRST,
+               high_px NULLS FIRST, low_px NULLS FIRST, close_px NULLS FIRST,
+               adj_close NULLS FIRST, volume NULLS FIRST, security_name NULLS FIRST
+               ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+)
+SELECT symbol, security_name, trade_date, volume, adj_close,
+  CASE WHEN len(v) >= 15 THEN CASE WHEN len(v) % 2 = 1 THEN v[(len(v) + 1) // 2]
+       ELSE (v[len(v) // 2] + v[len(v) // 2 + 1]) / 2 END END AS volume_stat,
+  CASE WHEN len(a) >= 15 THEN CASE WHEN len(a) % 2 = 1 THEN a[(len(a) + 1) // 2]
+       ELSE (a[len(a) // 2] + a[len(a) // 2 + 1]) / 2 END END AS adj_close_stat
+FROM w
+"""
+
+CLEAN_PRICES_STRICT_SQL = CLEAN_PRICES_SQL.replace(
+    "WHERE open_px IS NOT NULL",
+    "WHERE open_px IS NOT NULL AND high_px IS NOT NULL AND low_px IS NOT NULL AND close_px IS NOT NULL"
+    " AND adj_close IS NOT NULL AND volume IS NOT NULL",
+)
+
+CLEAN_REJECTS_SQL = f"""
+WITH raw AS ({RAW_PRICES_SQL})
+SELECT symbol, count(*) AS rejected,
+       count_if(open_px IS NULL AND high_px IS NULL AND low_px IS NULL AND close_px IS NULL
+                AND adj_close IS NULL AND volume IS NULL) AS all_null,
+       min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM raw WHERE open_px IS NULL GROUP BY symbol
+"""
+
+NULL_PROFILE_SQL = f"""
+WITH raw AS ({RAW_PRICES_SQL})
+SELECT 'symbol' AS column_name, count_if(symbol IS NULL) AS null_count, count(*) AS rows FROM raw
+UNION ALL SELECT 'security_name', count_if(security_name IS NULL), count(*) FROM raw
+UNION ALL SELECT 'trade_date', count_if(trade_date IS NULL), count(*) FROM raw
+UNION ALL SELECT 'open_px', count_if(open_px IS NULL), count(*) FROM raw
+UNION ALL SELECT 'high_px', count_if(high_px IS NULL), count(*) FROM raw
+UNION ALL SELECT 'low_px', count_if(low_px IS NULL), count(*) FROM raw
+UNION ALL SELECT 'close_px', count_if(close_px IS NULL), count(*) FROM raw
+UNION ALL SELECT 'adj_close', count_if(adj_close IS NULL), count(*) FROM raw
+UNION ALL SELECT 'volume', count_if(volume IS NULL), count(*) FROM raw
+"""

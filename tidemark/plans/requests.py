@@ -121,10 +121,11 @@ SELECT request_id, received_at,
   CASE WHEN miss THEN 'missing'
        WHEN NOT (nv OR iv) OR NOT (np OR ip) THEN 'not_numeric'
        WHEN iv OR ip THEN 'not_finite'
-       WHEN CAST(v AS DOUBLE) < 0 THEN 'negative'
+       WHEN TRY_CAST(v AS DOUBLE) < 0 THEN 'negative'
        ELSE 'ok' END AS status,
-  CASE WHEN NOT miss AND nv AND np AND CAST(v AS DOUBLE) >= 0 THEN CAST(v AS DOUBLE) END AS vol_moving_avg_value,
-  CASE WHEN NOT miss AND nv AND np AND CAST(v AS DOUBLE) >= 0 THEN CAST(p AS DOUBLE) END AS adj_close_value
+  CASE WHEN NOT miss AND nv AND np AND TRY_CAST(v AS DOUBLE) >= 0 THEN TRY_CAST(v AS DOUBLE) END
+    AS vol_moving_avg_value,
+  CASE WHEN NOT miss AND nv AND np AND TRY_CAST(v AS DOUBLE) >= 0 THEN TRY_CAST(p AS DOUBLE) END AS adj_close_value
 FROM c
 """
 
@@ -135,11 +136,13 @@ FROM v GROUP BY 1, 2
 """
 
 REQUESTS_DEDUPE_SQL = """
-SELECT request_id,
-       min(received_at) AS received_at,
-       arg_min(vol_moving_avg, received_at) AS vol_moving_avg,
-       arg_min(adj_close_rolling_med, received_at) AS adj_close_rolling_med,
-       count(*) AS copies,
-       max(received_at) AS last_received_at
-FROM score_requests GROUP BY request_id
+WITH g AS (
+  SELECT request_id, min(received_at) AS received_at,
+         arg_min({'v': vol_moving_avg, 'p': adj_close_rolling_med}, received_at) AS first_inputs,
+         count(*) AS copies, max(received_at) AS last_received_at
+  FROM score_requests GROUP BY request_id
+)
+SELECT request_id, received_at, first_inputs.v AS vol_moving_avg, first_inputs.p AS adj_close_rolling_med,
+       copies, last_received_at
+FROM g
 """

@@ -77,3 +77,20 @@ def read_batches(spark: SparkSession, sink: str, schema=None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     df = reader.parquet(sink)
     return df.drop("batch") if "batch" in df.columns else df
+
+
+# Plain SQL of the final table ``bars_stream_ingest`` builds from all input
+# (one row per distinct delivered line), for comparison in tests.
+DELIVERED_LINES_SQL = """
+SELECT DISTINCT source_file,
+       split_part(regexp_extract(source_file, '[^/]*$'), '.', 1) AS symbol,
+       trade_date,
+       CASE WHEN isfinite(open_px) THEN open_px END AS open_px,
+       CASE WHEN isfinite(high_px) THEN high_px END AS high_px,
+       CASE WHEN isfinite(low_px) THEN low_px END AS low_px,
+       CASE WHEN isfinite(close_px) THEN close_px END AS close_px,
+       CASE WHEN isfinite(adj_close) THEN adj_close END AS adj_close,
+       CASE WHEN isfinite(volume) THEN volume END AS volume,
+       delivery_id, line_no, delivered_at
+FROM price_rows
+"""
