@@ -17,16 +17,8 @@ from tidemark.functions.symbols import symbol_from_path
 from tidemark.sources import storage
 from tidemark.sources.landing import CSV_COLUMNS
 
-EXACT_TEXT_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "nullValue": None,
-    "emptyValue": '""',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+# Stands for NULL while parsing; a control character that text fields do not hold.
+NULL_MARKER = "\u0000"
 
 
 def write_exact_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
@@ -41,11 +33,15 @@ def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     """Read CSV written by ``write_exact_csv`` back with declared types.
 
     An empty unquoted field reads as NULL and ``""`` as empty text; no other
-    token (such as ``NA``) is treated as missing.
+    token (such as ``NA``) is treated as missing. (The parser hands an empty
+    unquoted field over as ``nullValue``, a quoted one as ``emptyValue``;
+    a marker that cannot occur in text keeps the two apart.)
     """
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
