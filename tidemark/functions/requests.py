@@ -18,7 +18,7 @@ def _is_non_finite(c: Column) -> Column:
 def parse_request_value(text: Column) -> Column:
     """The double value of a request input, or NULL when it is not a finite number."""
     t = ascii_trim(text)
-    return F.when(is_ascii_number(t), t.cast("double"))
+    return F.when(is_ascii_number(t), t.try_cast("double"))
 
 
 def request_status(vol_text: Column, price_text: Column) -> Column:
@@ -37,6 +37,6 @@ def request_status(vol_text: Column, price_text: Column) -> Column:
         F.when(vol_text.isNull() | price_text.isNull(), F.lit("missing"))
         .when(~(numeric_v | inf_v) | ~(numeric_p | inf_p), F.lit("not_numeric"))
         .when(inf_v | inf_p, F.lit("not_finite"))
-        .when(v.cast("double") < 0, F.lit("negative"))
+        .when(v.try_cast("double") < 0, F.lit("negative"))
         .otherwise(F.lit("ok"))
     )

@@ -49,13 +49,19 @@ def delivery_order(time_col: str = "delivery_time") -> Column:
 def latest_lines(timed: DataFrame, key: list[str]) -> DataFrame:
     """Keep, per ``key``, the lines of the latest delivery holding it (all of them).
 
-    Copies of a line (same delivery_id and line_no) are identical rows and lie
-    in the same key group, so they collapse here without another exchange.
+    Copies of a line (same delivery_id and line_no) are identical rows in the
+    same key group; ordering the group by (delivery_id, line_no) puts them
+    next to each other, so one window both finds the winning delivery and
+    drops the copies, with a single exchange and sort.
     """
-    w = Window.partitionBy(*key)
-    ranked = timed.withColumn("_winner", F.max(delivery_order()).over(w))
-    kept = ranked.where(delivery_order() == F.col("_winner")).drop("_winner")
-    return kept.dropDuplicates([*key, "delivery_id", "line_no"])
+    ordered = Window.partitionBy(*key).orderBy("delivery_id", "line_no")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    line_id = F.struct(F.col("delivery_id"), F.col("line_no"))
+    ranked = timed.withColumns(
+        {"_winner": F.max(delivery_order()).over(whole), "_prev": F.lag(line_id).over(ordered)}
+    )
+    first_copy = F.col("_prev").isNull() | (F.col("_prev") != line_id)
+    return ranked.where((delivery_order() == F.col("_winner")) & first_copy).drop("_winner", "_prev")
 
 
 def current_bars(rows: DataFrame, as_of: str | None = None) -> DataFrame:

@@ -54,8 +54,8 @@ def _frame_stat(value: Column, w: Window, stat: str, min_count: int) -> Column:
         vals = F.array_sort(F.collect_list(value).over(w))
         k = F.size(vals)
         mid = F.floor((k + 1) / 2).cast("int")
-        result = F.when(k % 2 == 1, F.element_at(vals, mid)).otherwise(
-            (F.element_at(vals, mid) + F.element_at(vals, mid + 1)) / 2
+        result = F.when(k % 2 == 1, F.try_element_at(vals, mid)).otherwise(
+            (F.try_element_at(vals, mid) + F.try_element_at(vals, mid + 1)) / 2
         )
     return F.when(n >= F.lit(min_count), result)
 

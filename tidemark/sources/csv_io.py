@@ -131,7 +131,9 @@ def read_price_files_with_lines(spark: SparkSession, root: str) -> DataFrame:
     csv_schema = "Date STRING, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, `Adj Close` DOUBLE, Volume DOUBLE"
     parts = F.split("_path", "/")
     parsed = lines.select(
-        F.concat_ws("/", F.element_at(parts, -2), F.element_at(parts, -1)).alias("source_file"),
+        F.concat_ws("/", F.try_element_at(parts, F.lit(-2)), F.try_element_at(parts, F.lit(-1))).alias(
+            "source_file"
+        ),
         (F.col("_i") + 1).cast("int").alias("line_no"),
         F.from_csv("_line", csv_schema, {"nullValue": "", "escape": '"'}).alias("r"),
     )

@@ -75,7 +75,7 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
     def value(name: str) -> Column:
         p = _pos(name)
-        return F.when(p > 0, F.trim(F.element_at(F.col("_fields"), p)))
+        return F.when(p > 0, F.trim(F.try_element_at(F.col("_fields"), p)))
 
     date_text = value("Date")
     numbers_ok = F.lit(True)
@@ -92,7 +92,7 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     parsed = {"trade_date": valid_iso_date(date_text)}
     for col, name in CSV_COLUMNS.items():
         v = value(name)
-        parsed[col] = F.when(~is_null_token(v), v.cast("double"))
+        parsed[col] = F.when(~is_null_token(v), v.try_cast("double"))
     return x.withColumn("reason", reason).withColumns(parsed)
 
 
@@ -125,4 +125,5 @@ def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def landing_source_file(file_path: Column) -> Column:
     """``landing/<date>/<batch>/<folder>/<file>`` to ``<folder>/<file>``."""
-    return F.concat_ws("/", F.element_at(F.split(file_path, "/"), -2), F.element_at(F.split(file_path, "/"), -1))
+    parts = F.split(file_path, "/")
+    return F.concat_ws("/", F.try_element_at(parts, F.lit(-2)), F.try_element_at(parts, F.lit(-1)))
