@@ -106,3 +106,20 @@ def test_latest_features_takes_last_row_in_order(spark):
     )
     got = model.latest_features(spark.createDataFrame(rows, schema)).collect()
     assert [(r.symbol, str(r.trade_date), r.vol_moving_avg) for r in got] == [("A", "2020-01-03", 20.0)]
+
+
+def test_literal_pairs_and_probes(spark, steps, scratch):
+    fitted = model.fit(steps)
+    scored = requests.score(requests.requests_from_values(spark, [(1.0, 0.0), (3.0, 1.0)]), fitted)
+    assert sorted(round(r.prediction) for r in scored.collect()) == [1000, 3100]
+    probes = requests.probe_requests(spark, 200, seed=5)
+    again = requests.probe_requests(spark, 200, seed=5)
+    cols = ["request_id", "vol_moving_avg", "adj_close_rolling_med"]
+    assert sorted(probes.select(*cols).collect()) == sorted(again.repartition(3).select(*cols).collect())
+    vals = probes.select(F.col("vol_moving_avg").cast("long").alias("v"), F.col("adj_close_rolling_med").cast("long").alias("p"))
+    bounds = vals.agg(F.min("v"), F.max("v"), F.min("p"), F.max("p")).first()
+    assert bounds[0] >= 0 and bounds[1] <= 2_326_635_323 and bounds[2] >= -100_000 and bounds[3] <= 100_000
+    out = f"{scratch}/scored_csv"
+    requests.write_scored_csv(requests.score(probes, fitted), out)
+    back = spark.read.option("header", "true").csv(out)
+    assert back.count() == 200 and back.columns == ["request_id", "received_at", "status", "prediction"]

@@ -146,3 +146,45 @@ SELECT request_id, received_at, first_inputs.v AS vol_moving_avg, first_inputs.p
        copies, last_received_at
 FROM g
 """
+
+
+# ------------------------------------------------------------ small inputs and outputs
+
+
+def requests_from_values(spark: SparkSession, pairs: list[tuple[float, float]]) -> DataFrame:
+    """A request table from literal feature pairs (vol_moving_avg, adj_close_rolling_med).
+
+    For scoring a handful of values through the same path as the request log.
+    """
+    rows = [(i, str(v), str(p)) for i, (v, p) in enumerate(pairs)]
+    return spark.createDataFrame(
+        rows, "request_id long, vol_moving_avg string, adj_close_rolling_med string"
+    ).withColumn("received_at", F.current_timestamp())
+
+
+def probe_requests(
+    spark: SparkSession, rows: int, seed: int = 0, max_volume: int = 2_326_635_323, price_bound: int = 100_000
+) -> DataFrame:
+    """Seeded pseudo-random requests for load-testing the scorer, of any size.
+
+    Volumes are whole numbers in [0, max_volume] and prices in
+    [-price_bound, price_bound], drawn from a hash of (seed, id), so the
+    table is the same on every run and cluster. Values are longs, as the
+    volume bound exceeds 32 bits.
+    """
+    ids = spark.range(rows)
+    h1 = F.abs(F.xxhash64(F.lit(seed), F.col("id"), F.lit(1)))
+    h2 = F.abs(F.xxhash64(F.lit(seed), F.col("id"), F.lit(2)))
+    volume = F.pmod(h1, F.lit(max_volume + 1))
+    price = F.pmod(h2, F.lit(2 * price_bound + 1)) - F.lit(price_bound)
+    return ids.select(
+        F.col("id").alias("request_id"),
+        F.current_timestamp().alias("received_at"),
+        volume.cast("string").alias("vol_moving_avg"),
+        price.cast("string").alias("adj_close_rolling_med"),
+    )
+
+
+def write_scored_csv(scored: DataFrame, path: str) -> None:
+    """Write scored requests as CSV with a header, replacing earlier output."""
+    scored.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
