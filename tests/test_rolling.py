@@ -29,7 +29,7 @@ def features_of(spark, rows, **kw):
     return out
 
 
-@pytest.mark.parametrize("split", [True, False])
+@pytest.mark.parametrize("split", [True, False, "auto"])
 def test_warm_up_and_means(spark, split):
     out = features_of(spark, ramp(), split_hot_keys=split)
     vols = [r.vol_moving_avg for r in out]
@@ -111,8 +111,9 @@ def _brute_force(rows, window, min_count, stat, value_idx):
     return {k: sorted(v, key=lambda x: (x is None, x)) for k, v in out.items()}
 
 
+@pytest.mark.parametrize("split", [True, "auto"])
 @pytest.mark.parametrize("window,min_count,stat", [(30, 30, "mean"), (7, 3, "median"), (5, 1, "mean"), (1, 1, "median")])
-def test_chunked_windows_match_brute_force(spark, window, min_count, stat):
+def test_chunked_windows_match_brute_force(spark, window, min_count, stat, split):
     rnd = random.Random(window * 31 + min_count)
     rows = []
     # One hot symbol with many rows, some short ones, repeated dates and NULL values.
@@ -125,7 +126,15 @@ def test_chunked_windows_match_brute_force(spark, window, min_count, stat):
             rows.append((sym, "n", day, float(rnd.randint(1, 9)), 1.0, 1.0, 1.0, adj, vol))
     df = spark.createDataFrame(rows, SCHEMA)
     out = rolling_row_stats(
-        df, {"v": "volume"}, window=window, min_count=min_count, stat=stat, order=FEATURE_ORDER, chunk_rows=32
+        df,
+        {"v": "volume"},
+        window=window,
+        min_count=min_count,
+        stat=stat,
+        order=FEATURE_ORDER,
+        chunk_rows=32,
+        split_hot_keys=split,
+        hot_key_rows=100,  # only HOT is split in "auto" mode
     )
     got = {}
     for r in out.collect():
@@ -134,10 +143,14 @@ def test_chunked_windows_match_brute_force(spark, window, min_count, stat):
     assert got == _brute_force(rows, window, min_count, stat, 8)
 
 
-def test_sorted_output_is_globally_ordered(spark):
+@pytest.mark.parametrize("split", [True, False, "auto"])
+def test_sorted_output_is_globally_ordered(spark, split):
     rows = ramp("B", 100) + ramp("A", 90) + ramp("C", 5)
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
-    out = rolling_row_stats(df, {"v": "volume"}, window=30, order=FEATURE_ORDER, chunk_rows=32, sorted_output=True)
+    out = rolling_row_stats(
+        df, {"v": "volume"}, window=30, order=FEATURE_ORDER, chunk_rows=32, sorted_output=True,
+        split_hot_keys=split, hot_key_rows=95,
+    )
     keys = [(r.symbol, r.trade_date) for r in out.collect()]
     assert keys == sorted(keys)
 

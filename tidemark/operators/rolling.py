@@ -9,8 +9,10 @@ Row windows (``rolling_row_stats``)
 
 Skew
     A plain ``Window.partitionBy(key)`` puts a whole series into one task, so a
-    key holding a third of the data would hold a third of the work. With
-    ``split_hot_keys`` (the default) every row first gets its global position
+    key holding a third of the data would hold a third of the work. Keys
+    above a row threshold (found with a cheap per-key count) are therefore
+    split; the others run as one plain window. For a split key every row
+    first gets its global position
     within its key, computed in small buckets (per key and month): bucket
     sizes are a partial aggregate, their running offsets a window over that
     small table, and positions a ``row_number`` within each bucket. Rows are
@@ -100,6 +102,61 @@ def _stat_columns(columns: dict[str, str | tuple[str, str]], stat: str) -> dict[
     return {o: (v, stat) if isinstance(v, str) else v for o, v in columns.items()}
 
 
+# A key with more rows than this is "hot": its window is split into chunks.
+# Below it a whole series fits one task comfortably (tens of MB per series).
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """Keys with more than ``min_rows`` rows.
+
+    A partial aggregate; at most ``total rows / min_rows`` keys come back,
+    which bounds what reaches the driver and the filter built from them.
+    """
+    counts = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > min_rows)
+    return [r[0] for r in counts.select(key).collect()]
+
+
+def _plain_window(
+    df: DataFrame, specs: dict, window: int, min_count: int, key: str, order: Sequence, sorted_output: bool
+) -> DataFrame:
+    """One window partition per key: a single exchange (range-partitioned when sorted)."""
+    x = df.repartitionByRange(F.col(key).asc_nulls_first()) if sorted_output else df
+    w = Window.partitionBy(key).orderBy(*_order_cols(order)).rowsBetween(-(window - 1), 0)
+    out = x.withColumns({o: _frame_stat(F.col(i), w, st, min_count) for o, (i, st) in specs.items()})
+    if sorted_output:
+        out = out.sortWithinPartitions(F.col(key).asc_nulls_first(), *_order_cols(order))
+    return out
+
+
+def _split_window(
+    df: DataFrame,
+    specs: dict,
+    window: int,
+    min_count: int,
+    key: str,
+    order: Sequence,
+    bucket: Column,
+    chunk_rows: int,
+    sorted_output: bool,
+) -> DataFrame:
+    """Positions per key, chunks of ``chunk_rows`` with a ``window - 1`` row halo."""
+    base_cols = df.columns
+    chunk = max(chunk_rows, window)
+    x = with_position(df, key, order, bucket)
+    halo = (F.col("_pos") % chunk) >= F.lit(chunk - (window - 1)) if window > 1 else F.lit(False)
+    x = x.withColumn("_shift", F.explode(F.when(halo, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    x = x.withColumn("_chunk", F.floor(F.col("_pos") / chunk) + F.col("_shift"))
+    if sorted_output:
+        x = x.repartitionByRange(F.col(key).asc_nulls_first(), F.col("_chunk"))
+    w = Window.partitionBy(key, "_chunk").orderBy("_pos").rowsBetween(-(window - 1), 0)
+    out = x.withColumns({o: _frame_stat(F.col(i), w, st, min_count) for o, (i, st) in specs.items()})
+    out = out.where(F.col("_shift") == 0)
+    if sorted_output:
+        out = out.sortWithinPartitions(F.col(key).asc_nulls_first(), "_pos")
+    return out.select(*base_cols, *specs.keys())
+
+
 def rolling_row_stats(
     df: DataFrame,
     columns: dict[str, str | tuple[str, str]],
@@ -109,49 +166,51 @@ def rolling_row_stats(
     key: str = "symbol",
     order: Sequence[str | Column] = ("trade_date",),
     bucket: Column | None = None,
-    split_hot_keys: bool = True,
+    split_hot_keys: bool | str = "auto",
+    hot_key_rows: int = HOT_KEY_ROWS,
     chunk_rows: int = 4096,
     sorted_output: bool = False,
 ) -> DataFrame:
     """Add rolling ``stat`` columns over ``window`` rows per ``key``.
 
     ``columns`` maps output column name to an input column name (using
-    ``stat``) or to an (input column, stat) pair. ``order`` is
-    the row order within a key (ascending, nulls first). With
-    ``sorted_output`` the result is globally ordered by key and ``order``,
-    sharing the window's exchange (range partitioning on key and chunk).
+    ``stat``) or to an (input column, stat) pair. ``order`` is the row order
+    within a key (ascending, nulls first). With ``sorted_output`` the result
+    is globally ordered by key and ``order``, sharing the window's exchange.
+
+    ``split_hot_keys``: ``True`` splits every key into chunks, ``False`` never
+    does, ``"auto"`` (default) splits only keys with more than
+    ``hot_key_rows`` rows and runs the rest as one plain window. (With sorted
+    output and hot keys present, every key takes the split path so that one
+    range partitioning orders the whole result.)
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     min_count = window if min_count is None else min_count
     if not 1 <= min_count <= window:
         raise ValueError("min_count must be between 1 and window")
-    base_cols = df.columns
     specs = _stat_columns(columns, stat)
-
-    if not split_hot_keys:
-        w = Window.partitionBy(key).orderBy(*_order_cols(order)).rowsBetween(-(window - 1), 0)
-        out = df.withColumns({o: _frame_stat(F.col(i), w, st, min_count) for o, (i, st) in specs.items()})
-        if sorted_output:
-            out = out.orderBy(F.col(key).asc_nulls_first(), *_order_cols(order))
-        return out
-
-    if bucket is None:
-        first = order[0]
-        bucket = month_bucket(first)
-    chunk = max(chunk_rows, window)
-    x = with_position(df, key, order, bucket)
-    halo = (F.col("_pos") % chunk) >= F.lit(chunk - (window - 1)) if window > 1 else F.lit(False)
-    x = x.withColumn("_shift", F.explode(F.when(halo, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
-    x = x.withColumn("_chunk", F.floor(F.col("_pos") / chunk) + F.col("_shift"))
+    bucket = month_bucket(order[0]) if bucket is None else bucket
+
+    def plain(frame: DataFrame) -> DataFrame:
+        return _plain_window(frame, specs, window, min_count, key, order, sorted_output)
+
+    def split(frame: DataFrame) -> DataFrame:
+        return _split_window(frame, specs, window, min_count, key, order, bucket, chunk_rows, sorted_output)
+
+    if split_hot_keys is True:
+        return split(df)
+    if split_hot_keys is False:
+        return plain(df)
+    if split_hot_keys != "auto":
+        raise ValueError("split_hot_keys must be True, False or 'auto'")
+    hot = hot_keys(df, key, hot_key_rows)
+    if not hot:
+        return plain(df)
     if sorted_output:
-        x = x.repartitionByRange(F.col(key).asc_nulls_first(), F.col("_chunk"))
-    w = Window.partitionBy(key, "_chunk").orderBy("_pos").rowsBetween(-(window - 1), 0)
-    out = x.withColumns({o: _frame_stat(F.col(i), w, st, min_count) for o, (i, st) in specs.items()})
-    out = out.where(F.col("_shift") == 0)
-    if sorted_output:
-        out = out.sortWithinPartitions(F.col(key).asc_nulls_first(), "_pos")
-    return out.select(*base_cols, *columns.keys())
+        return split(df)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return plain(df.where(~is_hot)).unionByName(split(df.where(is_hot)))
 
 
 def rolling_calendar_mean(

@@ -59,7 +59,8 @@ def add_features(
     clean_rows: DataFrame,
     window: int = WINDOW_ROWS,
     sorted_output: bool = False,
-    split_hot_keys: bool = True,
+    split_hot_keys: bool | str = "auto",
+    hot_key_rows: int = rolling.HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add ``vol_moving_avg`` and ``adj_close_rolling_med`` (a mean, despite its name).
 
@@ -76,6 +77,7 @@ def add_features(
         order=FEATURE_ORDER,
         bucket=rolling.month_bucket("trade_date"),
         split_hot_keys=split_hot_keys,
+        hot_key_rows=hot_key_rows,
         sorted_output=sorted_output,
     )
 
