@@ -13,13 +13,15 @@ from tidemark.sources import archives, landing, storage, tables
 
 
 def landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse landed CSV lines; write accepted rows and the quarantine; return accepted rows."""
-    accepted, quarantine = landing.parse_landing(tables.landing_lines(spark, data_dir))
-    qpath = storage.work_dir(spark, data_dir, "landing", "quarantine")
-    apath = storage.work_dir(spark, data_dir, "landing", "accepted")
-    storage.write_parquet(quarantine, qpath)
-    storage.write_parquet(accepted, apath)
-    return spark.read.parquet(apath)
+    """Parse landed CSV lines once; store accepted rows and the quarantine side by side
+    (one table partitioned by outcome); return the accepted rows."""
+    classified = landing.classify_lines(tables.landing_lines(spark, data_dir), ["file_path"])
+    path = storage.work_dir(spark, data_dir, "landing", "parsed")
+    storage.write_parquet(landing.with_outcome(classified, ["file_path"], "file_path"), path, partition_by=["outcome"])
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("outcome") == "accepted").select(
+        "file_path", "line_no", "symbol", "trade_date", *landing.CSV_COLUMNS.keys()
+    )
 
 
 def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.rlike(r'^\s*".*"\s*$'), F.regexp_replace(inner, '""', '"')).otherwise(field)
 
 
+def _pos_col(name: str) -> str:
+    return "_pos_" + name.replace(" ", "_")
+
+
 def _pos(name: str) -> Column:
-    return F.array_position(F.col("_names"), F.lit(name)).cast("int")
+    """1-based position of a header name in its file (0 when absent), computed per file."""
+    return F.col(_pos_col(name))
 
 
 def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
@@ -62,15 +67,30 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     keys = list(file_keys)
     text = lines.withColumn("_text", _clean_text(F.col("line"), F.col("line_no") == 1))
     text = text.where(F.trim(F.col("_text")) != "")
-    headers = text.where(F.col("line_no") == 1).select(
-        *keys, F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x)).alias("_names")
+    # One row per file: header size and the position of every known column,
+    # so each data line only indexes into its fields.
+    names = F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x))
+    headers = (
+        text.where(F.col("line_no") == 1)
+        .select(*keys, names.alias("_names"))
+        .select(
+            *keys,
+            F.size("_names").alias("_n_header"),
+            *[
+                F.array_position(F.col("_names"), F.lit(n)).cast("int").alias(_pos_col(n))
+                for n in ["Date", *CSV_COLUMNS.values()]
+            ],
+        )
     )
     x = text.join(headers, keys, "left")
-    header_ok = F.col("_names").isNotNull()
+    header_ok = F.col("_n_header").isNotNull()
     for name in REQUIRED_HEADER:
         header_ok = header_ok & (_pos(name) > 0)
 
-    fields = F.transform(F.split(F.col("_text"), _FIELD_SPLIT, -1), _unquote)
+    # Most lines hold no quotes: a plain comma split is much cheaper than the
+    # quote-aware split and per-field unquoting, which run only when needed.
+    quoted = F.transform(F.split(F.col("_text"), _FIELD_SPLIT, -1), _unquote)
+    fields = F.when(F.col("_text").contains('"'), quoted).otherwise(F.split(F.col("_text"), ",", -1))
     x = x.withColumns({"_header_ok": header_ok, "_fields": fields})
 
     def value(name: str) -> Column:
@@ -85,7 +105,7 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     reason = (
         F.when(~F.col("_header_ok"), F.lit("bad_header"))
         .when(F.col("line_no") == 1, F.lit(None))
-        .when(F.size("_fields") != F.size("_names"), F.lit("bad_field_count"))
+        .when(F.size("_fields") != F.col("_n_header"), F.lit("bad_field_count"))
         .when(valid_iso_date(date_text).isNull(), F.lit("bad_date"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
@@ -117,6 +137,23 @@ def quarantine_report(quarantine: DataFrame, file_keys: Sequence[str]) -> DataFr
     return quarantine.groupBy(*file_keys, "reason").agg(F.count("*").alias("lines"))
 
 
+def with_outcome(classified: DataFrame, file_keys: Sequence[str], path_col: str) -> DataFrame:
+    """Accepted and quarantined lines in one table, with ``outcome`` ('accepted' or
+    'quarantined'); valid header lines are left out. Lets one parse pass feed
+    both outputs (write it partitioned by ``outcome``)."""
+    outcome = F.when(F.col("reason").isNotNull(), F.lit("quarantined")).otherwise(F.lit("accepted"))
+    return classified.where(F.col("reason").isNotNull() | (F.col("line_no") > 1)).select(
+        *file_keys,
+        "line_no",
+        symbol_from_path(F.col(path_col)).alias("symbol"),
+        "trade_date",
+        *CSV_COLUMNS.keys(),
+        "reason",
+        "line",
+        outcome.alias("outcome"),
+    )
+
+
 def parse_landing(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, quarantined lines) of ``landing_lines``-shaped input."""
     classified = classify_lines(lines, ["file_path"])

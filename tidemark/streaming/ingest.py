@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.functions.columns import BAR_COLUMNS
 from tidemark.operators import deliveries
@@ -38,28 +39,36 @@ def bars_stream_ingest(
 def landing_stream_ingest(
     spark: SparkSession,
     source: str,
-    accepted_sink: str,
-    quarantine_sink: str,
+    sink: str,
     checkpoint: str,
     files_per_batch: int = 1,
 ) -> None:
-    """Parse landed CSV files as they arrive; accepted rows and quarantine go to two tables.
+    """Parse landed CSV files as they arrive into accepted rows and quarantined lines.
 
     The source delivers whole files (all lines of a landed file arrive in one
-    drop), so each micro-batch applies the batch parser. Each batch writes its
-    own folder, replaced if the batch is replayed after a restart.
+    drop), so each micro-batch applies the batch parser once and writes both
+    outcomes into its own folder (partitioned by ``outcome``), replaced if
+    the batch is replayed after a restart.
     """
     lines = read_file_stream(spark, source, tables.LANDING_LINES_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted, quarantine = landing.parse_landing(batch)
-        quarantine.write.mode("overwrite").parquet(batch_folder(quarantine_sink, batch_id))
-        accepted.write.mode("overwrite").parquet(batch_folder(accepted_sink, batch_id))
+        classified = landing.classify_lines(batch, ["file_path"])
+        parsed = landing.with_outcome(classified, ["file_path"], "file_path")
+        parsed.write.mode("overwrite").partitionBy("outcome").parquet(batch_folder(sink, batch_id))
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
+def read_landing_outcome(spark: SparkSession, sink: str, outcome: str = "accepted") -> DataFrame:
+    """Accepted rows (or quarantined lines) of every micro-batch of ``landing_stream_ingest``."""
+    df = spark.read.parquet(sink).where(F.col("outcome") == outcome)
+    if outcome == "accepted":
+        return df.select("file_path", "line_no", "symbol", "trade_date", *landing.CSV_COLUMNS.keys())
+    return df.select("file_path", "line_no", "reason", "line")
+
+
 def archive_stream_ingest(
     spark: SparkSession, source: str, sink: str, checkpoint: str, files_per_batch: int = 1
 ) -> None:
