@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tests.helpers import multiset
 from tidemark.operators import deliveries
 from tidemark.plans import history
 from tidemark.sources import tables
@@ -45,7 +46,7 @@ def test_latest_delivery_wins_and_copies_collapse(spark):
 
 def test_merges_are_idempotent_and_order_free(spark, scratch, sf_small):
     rows = tables.price_rows(spark, sf_small)
-    want = sorted(deliveries.current_bars(rows).collect())
+    want = multiset(deliveries.current_bars(rows).collect())
     parts = [rows.where(F.pmod(F.col("delivery_id"), F.lit(3)) == k) for k in range(3)]
 
     store_a = f"{scratch}/a"
@@ -58,8 +59,8 @@ def test_merges_are_idempotent_and_order_free(spark, scratch, sf_small):
         history.merge_bars(spark, store_b, p)
 
     cols = [c for c in history.BAR_STATE_SCHEMA.fieldNames() if c not in ("delivery_time", "bucket")]
-    got_a = sorted(history.read_bars(spark, store_a).select(*cols).collect())
-    got_b = sorted(history.read_bars(spark, store_b).select(*cols).collect())
+    got_a = multiset(history.read_bars(spark, store_a).select(*cols).collect())
+    got_b = multiset(history.read_bars(spark, store_b).select(*cols).collect())
     assert got_a == want
     assert got_b == want
 

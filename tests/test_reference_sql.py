@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.helpers import assert_same, duck
+from tests.helpers import assert_same, duck, multiset
 from tidemark.plans import audits, files, history, model, prices, requests
 
 
@@ -61,6 +61,6 @@ def test_expected_counts(spark, odd_dir):
 def test_incremental_features_equal_full_build(spark, sf_small):
     full = prices.build_features(spark, sf_small)
     inc = history.features_incremental(spark, sf_small, batches=4)
-    assert sorted(full.collect()) == sorted(inc.collect())
+    assert multiset(full.collect()) == multiset(inc.collect())
 
 
