@@ -29,9 +29,15 @@ from pyspark.sql import types as T
 # Members whose last two path segments are etfs/<name>.csv or stocks/<name>.csv.
 PRICE_FOLDERS = ("etfs", "stocks")
 
-# Lines of member text per emitted chunk (bounds the size of one row).
+# Characters of member text per emitted chunk (bounds the size of one row).
 CHUNK_BYTES = 4 << 20
 
+# Upper bound on the tasks that read archives; beyond it a task reads several.
+# Arrow hands a task its archives in batches of
+# ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows, so sessions reading
+# very large archives should lower that setting to bound task memory.
+MAX_ARCHIVE_TASKS = 100_000
+
 MEMBER_CHUNK_SCHEMA = T.StructType(
     [
         T.StructField("archive_path", T.StringType()),
@@ -111,7 +117,8 @@ def member_chunks(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     # Ship this module's code with the task, so executors need no install of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = archives.select("archive_path").count()
-    spread = archives.select("archive_path", "content").repartition(max(1, -(-n // archives_per_task)), "archive_path")
+    tasks = min(max(1, -(-n // archives_per_task)), MAX_ARCHIVE_TASKS)
+    spread = archives.select("archive_path", "content").repartition(tasks, "archive_path")
     return spread.mapInPandas(_read_members, MEMBER_CHUNK_SCHEMA)
 
 
