@@ -17,6 +17,8 @@ def test_symbol_from_path(spark):
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     got = [r[0] for r in df.select(symbol_from_path(F.col("p"))).collect()]
     assert got == ["XY", "XY", "UT#", "A+B", "NA", "lower"]
+    kept = [r[0] for r in df.select(symbol_from_path(F.col("p"), keep_class_suffix=True)).collect()]
+    assert kept == ["XY.A", "XY.B", "UT#", "A+B", "NA", "lower"]
 
 
 def test_finite_or_null(spark):

@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark.operators.rolling import rolling_calendar_mean, rolling_row_stats
 from tidemark.plans.prices import FEATURE_ORDER, add_features

@@ -32,11 +32,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Layout version of stored outputs; a change in what a stored table holds
+# bumps it, so outputs written by an older layout are never read back.
+STORE_LAYOUT = "v1"
+
+
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A folder for outputs derived from ``data_dir``, kept apart per input folder."""
     norm = os.path.normpath(data_dir)
     tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
-    return "/".join([checkpoint_root(spark), "tidemark", tag, *parts])
+    return "/".join([checkpoint_root(spark), "tidemark", STORE_LAYOUT, tag, *parts])
 
 
 def _jvm_path(spark: SparkSession, path: str):
