@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck, multiset
-from tidemark.plans import audits, files, history, model, prices, requests
+from tidemark.plans import audits, files, history, ingest, model, prices, requests
 
 
 CASES = [
@@ -24,6 +24,9 @@ CASES = [
     (requests.request_validation, requests.REQUEST_STATUS_SQL),
     (requests.request_status_counts, requests.REQUEST_STATUS_COUNTS_SQL),
     (requests.requests_dedupe, requests.REQUESTS_DEDUPE_SQL),
+    (ingest.landing_csv_ingest, ingest.LANDING_ACCEPTED_SQL),
+    (ingest.landing_quarantine_report, ingest.LANDING_QUARANTINE_REPORT_SQL),
+    (history.landing_merge_bars, history.LANDING_MERGE_BARS_SQL),
     (files.lookup_csv_roundtrip, files.LOOKUP_CSV_ROUNDTRIP_SQL),
     (files.export_symbol_csv, files.EXPORT_SYMBOL_CSV_SQL),
     (history.bars_as_of, history.BARS_AS_OF_SQL),

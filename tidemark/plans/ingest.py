@@ -56,3 +56,73 @@ def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip drop: price members read, members that failed, lines recovered."""
     return archives.archive_summary(tables.archive_files(spark, data_dir), archive_lines_table(spark, data_dir))
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL of the landing parser's results over ``landing_lines``; the tests
+# compare the Spark jobs with them in DuckDB.
+
+_NUMBER_OR_NULL_SQL = (
+    "({v} IS NULL OR regexp_full_match({v}, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?')"
+    " OR {v} IN ('', 'null', 'NULL', 'N/A', 'n/a', 'NA', 'NaN', 'nan', 'None'))"
+)
+_VALUE_SQL = "CASE WHEN {v} IN ('', 'null', 'NULL', 'N/A', 'n/a', 'NA', 'NaN', 'nan', 'None') THEN NULL ELSE TRY_CAST({v} AS DOUBLE) END"
+_VALUE_COLS = {"o": "open_px", "h": "high_px", "lo": "low_px", "c": "close_px", "a": "adj_close", "v": "volume"}
+
+LANDING_CLASSIFIED_SQL = f"""
+WITH t AS (
+  SELECT file_path, line_no, line,
+         CASE WHEN line_no = 1 THEN regexp_replace(regexp_replace(line, '\\r+$', ''), '^\\x{{FEFF}}', '')
+              ELSE regexp_replace(line, '\\r+$', '') END AS txt
+  FROM landing_lines
+), nb AS (SELECT * FROM t WHERE trim(txt) <> ''),
+hn AS (SELECT file_path, list_transform(string_split(txt, ','), lambda x: trim(x)) AS names FROM nb WHERE line_no = 1),
+hp AS (
+  SELECT file_path AS hf, len(names) AS n_header,
+         coalesce(list_position(names, 'Date'), 0) AS p_d, coalesce(list_position(names, 'Open'), 0) AS p_o,
+         coalesce(list_position(names, 'High'), 0) AS p_h, coalesce(list_position(names, 'Low'), 0) AS p_lo,
+         coalesce(list_position(names, 'Close'), 0) AS p_c, coalesce(list_position(names, 'Adj Close'), 0) AS p_a,
+         coalesce(list_position(names, 'Volume'), 0) AS p_v
+  FROM hn
+), j AS (
+  SELECT nb.file_path, nb.line_no, nb.line, hp.*,
+         CASE WHEN contains(nb.txt, '"') THEN list_transform(
+                regexp_extract_all(nb.txt || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
+                lambda f: CASE WHEN regexp_matches(f, '^\\s*".*"\\s*$')
+                               THEN replace(regexp_replace(f, '^\\s*"(.*)"\\s*$', '\\1'), '""', '"') ELSE f END)
+              ELSE string_split(nb.txt, ',') END AS fields
+  FROM nb LEFT JOIN hp ON nb.file_path = hp.hf
+), v AS (
+  SELECT *,
+    CASE WHEN p_d > 0 THEN trim(fields[p_d]) END AS d,
+    CASE WHEN p_o > 0 THEN trim(fields[p_o]) END AS o,
+    CASE WHEN p_h > 0 THEN trim(fields[p_h]) END AS h,
+    CASE WHEN p_lo > 0 THEN trim(fields[p_lo]) END AS lo,
+    CASE WHEN p_c > 0 THEN trim(fields[p_c]) END AS c,
+    CASE WHEN p_a > 0 THEN trim(fields[p_a]) END AS a,
+    CASE WHEN p_v > 0 THEN trim(fields[p_v]) END AS v
+  FROM j
+)
+SELECT *,
+  CASE WHEN n_header IS NULL OR p_d = 0 OR p_o = 0 OR p_h = 0 OR p_lo = 0 OR p_c = 0 OR p_v = 0 THEN 'bad_header'
+       WHEN line_no = 1 THEN NULL
+       WHEN len(fields) <> n_header THEN 'bad_field_count'
+       WHEN d IS NULL OR NOT regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            OR TRY_STRPTIME(d, '%Y-%m-%d') IS NULL THEN 'bad_date'
+       WHEN NOT ({" AND ".join(_NUMBER_OR_NULL_SQL.format(v=k) for k in _VALUE_COLS)}) THEN 'bad_number'
+  END AS reason
+FROM v
+"""
+
+LANDING_ACCEPTED_SQL = f"""
+WITH c AS ({LANDING_CLASSIFIED_SQL})
+SELECT file_path, line_no, split_part(regexp_extract(file_path, '[^/]*$'), '.', 1) AS symbol,
+       CAST(d AS DATE) AS trade_date,
+       {", ".join(_VALUE_SQL.format(v=k) + " AS " + col for k, col in _VALUE_COLS.items())}
+FROM c WHERE reason IS NULL AND line_no > 1
+"""
+
+LANDING_QUARANTINE_REPORT_SQL = f"""
+WITH c AS ({LANDING_CLASSIFIED_SQL})
+SELECT file_path, reason, count(*) AS lines FROM c WHERE reason IS NOT NULL GROUP BY file_path, reason
+"""
