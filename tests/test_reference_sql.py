@@ -31,6 +31,7 @@ CASES = [
     (files.export_symbol_csv, files.EXPORT_SYMBOL_CSV_SQL),
     (history.bars_as_of, history.BARS_AS_OF_SQL),
     (history.features_as_of, history.FEATURES_AS_OF_SQL),
+    (history.feature_changes, history.FEATURE_CHANGES_SQL),
     (history.bars_latest_upsert, history.BAR_TABLE_SQL),
     (audits.delivery_audit, audits.DELIVERY_AUDIT_SQL),
     (audits.late_deliveries, audits.LATE_DELIVERIES_SQL),
