@@ -5,11 +5,12 @@ earliest ``delivered_at``, ties going to the larger ``delivery_id``. Later
 deliveries restate earlier ones: for each (source_file, trade_date) the
 *current bars* are the lines of the latest delivery that holds the pair.
 
-Plan shape: the delivery times are a partial aggregate (one row per delivery,
-combined map-side), joined back to the lines; AQE splits a hot delivery in
-that join. The winner per (source_file, trade_date) is a window over that key:
-a group holds one line per re-delivery of one day of one file, so even a file
-re-delivered many times spreads over its trading days.
+Plan shape: identical copies of a line are combined map-side first
+(``distinct``); the delivery times are a partial aggregate (one row per
+delivery), joined back to the lines, where AQE splits a hot delivery. The
+winner per (source_file, trade_date) is a window over that key: a group holds
+one line per re-delivery of one day of one file, so even a file re-delivered
+many times spreads over its trading days.
 """
 
 from __future__ import annotations
@@ -64,15 +65,21 @@ def latest_lines(timed: DataFrame, key: list[str]) -> DataFrame:
     return ranked.where((delivery_order() == F.col("_winner")) & first_copy).drop("_winner", "_prev")
 
 
-def current_bars(rows: DataFrame, as_of: str | None = None) -> DataFrame:
+def current_bars(rows: DataFrame, as_of: str | None = None, combine_copies: bool = True) -> DataFrame:
     """The current price bars from raw price lines.
 
     ``as_of`` (a timestamp literal) restricts the input to deliveries whose
     time is at or before it, which rebuilds the bars as they were then.
     Values are as delivered, NaN and infinities as NULL; ``symbol`` is the
     file's base name up to its first dot.
+
+    ``combine_copies`` first removes identical copies of a line with
+    ``distinct()``, a hash aggregate that combines copies on each map task
+    before its shuffle, so even a line loaded millions of times reaches the
+    window as a handful of rows. Without it the window still drops copies,
+    one exchange cheaper, but all copies of a line meet in one task.
     """
-    timed = with_delivery_time(rows)
+    timed = with_delivery_time(rows.distinct() if combine_copies else rows)
     if as_of is not None:
         timed = timed.where(F.col("delivery_time") <= F.lit(as_of).cast("timestamp"))
     bars = latest_lines(timed, ["source_file", "trade_date"])
