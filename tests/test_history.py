@@ -22,6 +22,7 @@ T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 
 def test_latest_delivery_wins_and_copies_collapse(spark):
+    # Deliveries made up for the test.
     rows = [
         line("stocks/X.csv", 1, 2, "2026-01-02", 10.0, T0),
         line("stocks/X.csv", 1, 3, "2026-01-05", 11.0, T0 + dt.timedelta(seconds=1)),
@@ -66,6 +67,7 @@ def test_merges_are_idempotent_and_order_free(spark, scratch, sf_small):
 
 
 def test_delivery_split_across_merges_keeps_its_time(spark, scratch):
+    # Made-up deliveries: one arrives in two parts around another.
     early = [line("stocks/X.csv", 1, 2, "2026-01-02", 10.0, T0)]
     late_part = [line("stocks/X.csv", 1, 3, "2026-01-03", 10.0, T0 + dt.timedelta(seconds=30))]
     other = [line("stocks/X.csv", 2, 2, "2026-01-03", 20.0, T0 + dt.timedelta(seconds=10))]

@@ -15,7 +15,7 @@ SCHEMA = (
 
 
 def ramp(symbol="RMP", n=32, start=dt.date(2020, 1, 1)):
-    """Rows i = 1..n with volume 100*i and adjusted close i*i, one per day."""
+    """Made-up rows i = 1..n with volume 100*i and adjusted close i*i, one per day."""
     return [
         (symbol, "Ramp Co", start + dt.timedelta(days=i), 1.0, 1.0, 1.0, 1.0, float(i * i), float(100 * i))
         for i in range(1, n + 1)

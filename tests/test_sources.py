@@ -19,6 +19,7 @@ def lines_df(spark, files):
 
 
 def test_landing_parse_rules(spark):
+    # Landed files made up for the test, one defect per line.
     files = {
         "landing/2026-01-02/b1/stocks/AAA.csv": [
             "﻿" + HEADER + "\r",
@@ -117,6 +118,7 @@ def test_lookup_csv_roundtrip_keeps_text(spark, scratch):
 
 
 def test_price_files_roundtrip_with_odd_names(spark, scratch):
+    # Bars made up for the test, with awkward file names and values.
     rows = [
         ("etfs/UT#.csv", "2020-01-03", 1.0, 2.0, 0.5, 1.5, 1.25, 100.0, 3),
         ("etfs/UT#.csv", "2020-01-02", None, 2.0, 0.5, 1.5, 1.25, 1e10, 2),
