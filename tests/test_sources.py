@@ -72,6 +72,7 @@ def _zip_with_corrupt_member():
         zf.writestr("prices/", "")
         zf.writestr("prices/README.txt", "not a price file")
         zf.writestr("prices/etfs/GOOD.csv", "﻿" + HEADER + "\r\n2020-01-02,1,1,1,1,1,5\r\n\r\n")
+        zf.writestr("prices/etfs/EMPTY.csv", "")
         zf.writestr("prices/stocks/BAD.csv", HEADER + "\n" + "2020-01-02,1,1,1,1,1,5\n" * 50)
         zf.writestr("__MACOSX/prices/etfs/._GOOD.csv", "junk")
     data = bytearray(buf.getvalue())
@@ -98,8 +99,8 @@ def test_archive_members_and_damage(spark):
     failed = [r for r in lines if r.failed]
     assert len(failed) == 1 and failed[0].member == "prices/stocks/BAD.csv"
     assert failed[0].error and failed[0].line_no is None and failed[0].line is None
-    summary = archives.archive_summary(df, archives.archive_lines(df)).first()
-    assert (summary.members, summary.failed, summary.lines) == (2, 1, 3)
+    summary = archives.archive_summary(df, archives.member_chunks(df)).first()
+    assert (summary.members, summary.failed, summary.lines) == (3, 1, 3)
 
 
 def test_lookup_csv_roundtrip_keeps_text(spark, scratch):

@@ -32,15 +32,20 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each readable price member of the zip drops, one error row per unreadable member."""
-    return archives.archive_lines(tables.archive_files(spark, data_dir))
+    return archives.lines_from_chunks(archive_chunks_table(spark, data_dir))
 
 
-def archive_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``archive_ingest`` written once to storage (decompression runs once per archive)."""
-    path = storage.work_dir(spark, data_dir, "archive_lines")
+def archive_chunks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decompressed member text of the zip drops, written once (one Python pass per archive)."""
+    path = storage.work_dir(spark, data_dir, "archive_chunks")
     if not storage.is_complete(spark, path):
-        storage.write_parquet(archive_ingest(spark, data_dir), path)
-    return storage.read_parquet(spark, path, archives.LINES_SCHEMA)
+        storage.write_parquet(archives.member_chunks(tables.archive_files(spark, data_dir)), path)
+    return storage.read_parquet(spark, path, archives.MEMBER_CHUNK_SCHEMA)
+
+
+def archive_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``archive_ingest`` as stored lines."""
+    return archive_ingest(spark, data_dir)
 
 
 def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zip drop: price members read, members that failed, lines recovered."""
-    return archives.archive_summary(tables.archive_files(spark, data_dir), archive_lines_table(spark, data_dir))
+    return archives.archive_summary(tables.archive_files(spark, data_dir), archive_chunks_table(spark, data_dir))
 
 
 # ------------------------------------------------------------ reference SQL

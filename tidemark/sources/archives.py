@@ -91,6 +91,8 @@ def _member_chunks(archive_path: str, content: bytes) -> Iterator[tuple]:
             if text.endswith("\n"):
                 text = text[:-1]
             elif text == "":
+                # An empty member: read, but without lines.
+                yield (archive_path, info.filename, None, None, None)
                 continue
             lines = text.split("\n")
             start, size, first = 0, 0, 1
@@ -130,8 +132,12 @@ def archive_lines(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     split at newlines with a trailing carriage return removed; a final
     newline starts no extra line and empty lines count.
     """
-    chunks = member_chunks(archives, archives_per_task)
-    ok = chunks.where(F.col("error").isNull()).select(
+    return lines_from_chunks(member_chunks(archives, archives_per_task))
+
+
+def lines_from_chunks(chunks: DataFrame) -> DataFrame:
+    """Numbered lines and error rows from ``member_chunks`` output (split by Spark)."""
+    ok = chunks.where(F.col("error").isNull() & F.col("text").isNotNull()).select(
         "archive_path", "member", "first_line", F.posexplode(F.split("text", "\n", -1)).alias("_i", "_line")
     )
     lines = ok.select(
@@ -153,12 +159,18 @@ def archive_lines(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     return lines.unionByName(errors)
 
 
-def archive_summary(archives: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per archive (all of them): price members, failed members and recovered lines."""
-    per_archive = lines.groupBy("archive_path").agg(
+def archive_summary(archives: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per archive (all of them): price members, failed members and recovered lines.
+
+    Counted from ``member_chunks`` output, so empty members count as read.
+    """
+    line_counts = F.when(
+        F.col("error").isNull() & F.col("text").isNotNull(), F.size(F.split("text", "\n", -1))
+    ).otherwise(F.lit(0))
+    per_archive = chunks.where(F.col("member").isNotNull()).groupBy("archive_path").agg(
         F.count_distinct("member").alias("members"),
-        F.count_if("failed").alias("failed"),
-        F.count_if(~F.col("failed")).alias("lines"),
+        F.count_if(F.col("error").isNotNull()).alias("failed"),
+        F.sum(line_counts).alias("lines"),
     )
     return (
         archives.select("archive_path", "received_at")
