@@ -170,6 +170,7 @@ def rolling_row_stats(
     hot_key_rows: int = HOT_KEY_ROWS,
     chunk_rows: int = 4096,
     sorted_output: bool = False,
+    hot: list | None = None,
 ) -> DataFrame:
     """Add rolling ``stat`` columns over ``window`` rows per ``key``.
 
@@ -182,7 +183,9 @@ def rolling_row_stats(
     does, ``"auto"`` (default) splits only keys with more than
     ``hot_key_rows`` rows and runs the rest as one plain window. (With sorted
     output and hot keys present, every key takes the split path so that one
-    range partitioning orders the whole result.)
+    range partitioning orders the whole result.) ``hot`` may give the hot
+    keys directly, e.g. counted on a cheaper upstream table whose per-key
+    counts bound those of ``df``, so that ``df`` is not computed twice.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -204,7 +207,8 @@ def rolling_row_stats(
         return plain(df)
     if split_hot_keys != "auto":
         raise ValueError("split_hot_keys must be True, False or 'auto'")
-    hot = hot_keys(df, key, hot_key_rows)
+    if hot is None:
+        hot = hot_keys(df, key, hot_key_rows)
     if not hot:
         return plain(df)
     if sorted_output:
