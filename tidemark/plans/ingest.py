@@ -31,21 +31,25 @@ def landing_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of each readable price member of the zip drops, one error row per unreadable member."""
-    return archives.lines_from_chunks(archive_chunks_table(spark, data_dir))
+    """Lines of each readable price member of the zip drops, one error row per unreadable member.
+
+    Reads the archives afresh and stores their decompressed members for the
+    jobs downstream.
+    """
+    return archives.lines_from_chunks(archive_chunks_table(spark, data_dir, rebuild=True))
 
 
-def archive_chunks_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_chunks_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """Decompressed member text of the zip drops, written once (one Python pass per archive)."""
     path = storage.work_dir(spark, data_dir, "archive_chunks")
-    if not storage.is_complete(spark, path):
+    if rebuild or not storage.is_complete(spark, path):
         storage.write_parquet(archives.member_chunks(tables.archive_files(spark, data_dir)), path)
     return storage.read_parquet(spark, path, archives.MEMBER_CHUNK_SCHEMA)
 
 
 def archive_lines_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``archive_ingest`` as stored lines."""
-    return archive_ingest(spark, data_dir)
+    """Lines of the stored decompressed members (decompressing only when none are stored)."""
+    return archives.lines_from_chunks(archive_chunks_table(spark, data_dir))
 
 
 def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,10 +37,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 STORE_LAYOUT = "v1"
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the entries directly under ``data_dir`` (names, sizes, modification times).
+
+    One listing call, however many files a table folder holds; rewriting a
+    table changes its entry's modification time.
+    """
+    fs, hpath = _jvm_path(spark, data_dir)
+    if not fs.exists(hpath):
+        return "missing"
+    entries = [
+        f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}" for st in fs.listStatus(hpath)
+    ]
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from ``data_dir``, kept apart per input folder."""
+    """A folder for outputs derived from ``data_dir``.
+
+    Kept apart per input folder and per state of its files: when an input
+    file changes, later jobs get a new folder instead of outputs built from
+    the old input.
+    """
     norm = os.path.normpath(data_dir)
-    tag = os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
+    digest = hashlib.sha1((norm + "|" + input_fingerprint(spark, data_dir)).encode()).hexdigest()[:12]
+    tag = os.path.basename(norm) + "-" + digest
     return "/".join([checkpoint_root(spark), "tidemark", STORE_LAYOUT, tag, *parts])
 
 
