@@ -97,3 +97,18 @@ def test_feature_diff_kinds(spark):
     )
     got = {r.symbol: (r.rows_before, r.rows_after, r.change) for r in history.feature_diff(before, after).collect()}
     assert got == {"B": (1, 0, "removed"), "C": (1, 1, "changed"), "D": (0, 1, "added")}
+
+
+def test_incremental_features_match_full_build_after_every_batch(spark, scratch, odd_dir):
+    from tidemark.plans import prices
+
+    rows = tables.price_rows(spark, odd_dir)
+    meta = tables.symbol_meta(spark, odd_dir)
+    timed = history.delivery_batches(spark, rows, 3, f"{scratch}/batches")
+    bar_store, feature_store = f"{scratch}/bars", f"{scratch}/features"
+    for b in range(3):
+        touched = history.merge_bars(spark, bar_store, timed.where(F.col("batch") == b).drop("batch"))
+        history.refresh_features(spark, bar_store, feature_store, meta, touched)
+        seen = timed.where(F.col("batch") <= b).select(*tables.PRICE_ROWS_SCHEMA.fieldNames())
+        want = prices.features(seen, meta)
+        assert multiset(history.read_features(spark, feature_store).collect()) == multiset(want.collect())
