@@ -9,6 +9,8 @@ an empty unquoted field and an empty text is ``""``.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,8 +68,9 @@ def write_price_files(spark: SparkSession, bars: DataFrame, root: str) -> list[s
     Rows of a file are ordered by trade_date, then line_no, under the header
     ``Date,Open,High,Low,Close,Adj Close,Volume``; NULLs are empty fields.
     Spark writes the files in parallel into ``_file=<source_file>``
-    partitions (each file's rows in one task), then each part file is renamed
-    into the original layout. Returns the written paths.
+    partitions (each file's rows in one task, one part file per file), then
+    each part file is renamed into the original layout. Returns the written
+    paths.
     """
     staging = f"{root}/_staging"
     out = bars.select(
@@ -80,6 +83,7 @@ def write_price_files(spark: SparkSession, bars: DataFrame, root: str) -> list[s
     (
         laid_out.write.mode("overwrite")
         .partitionBy("_file")
+        .option("maxRecordsPerFile", 0)
         .option("header", "true")
         .option("escape", '"')
         .option("nullValue", "")
@@ -103,8 +107,6 @@ def write_price_files(spark: SparkSession, bars: DataFrame, root: str) -> list[s
 
 def _unescape_partition_value(text: str) -> str:
     """Undo Spark's escaping of partition folder names (``%XX`` sequences)."""
-    from urllib.parse import unquote
-
     return unquote(text)
 
 
