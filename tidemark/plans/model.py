@@ -189,11 +189,15 @@ def forest_fit_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_store(spark, data_dir, "defaults")
 
 def compare_forest_presets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both presets fitted on the same training rows, their hold-out errors side by side."""
+    """Both presets fitted on the same training rows, their hold-out errors side by side.
+
+    Uses each preset's stored model for this input (fitting and storing it
+    when there is none), so a comparison after training costs no refit.
+    """
     rows = split_rows_of(spark, data_dir)
     results = []
     for preset in PRESETS:
-        model = fit(rows, preset)
+        model = stored_model(spark, data_dir, preset)
         results.append(evaluate(model, rows).select(F.lit(preset).alias("preset"), "*"))
     return results[0].unionByName(results[1])
 
@@ -224,9 +228,10 @@ def prediction_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit, predict the test rows, store, reload, predict again: both predictions side by side."""
+    """The trained model predicts the test rows, is stored, reloaded and predicts again:
+    both predictions side by side."""
     rows = split_rows_of(spark, data_dir)
-    model = fit(rows)
+    model = stored_model(spark, data_dir)
     path = storage.work_dir(spark, data_dir, "models", "roundtrip")
     save_model(model, path)
     reloaded = load_model(path)
