@@ -34,7 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Layout version of stored outputs; a change in what a stored table holds
 # bumps it, so outputs written by an older layout are never read back.
-STORE_LAYOUT = "v1"
+STORE_LAYOUT = "v2"
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
