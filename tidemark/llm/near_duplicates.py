@@ -117,11 +117,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     leaders = sketches.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     pairs = written(neighbours(leaders.select("doc_id", "signature")), "pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_keep_sets, "doc_id long, shingles binary"), "sets")
+    # Merge joins at every size: what runs on little data is then what runs on much.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().hint("merge")
+    texts = texts.where("text IS NOT NULL")
+    sets = written(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_keep_sets, "doc_id long, shingles binary"), "sets")
     compared = (
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a")).hint("merge"), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b")).hint("merge"), "b")
         .select("a", "b", "set_a", "set_b")
     )
     groups = connected_components(compared.mapInArrow(_confirm, "a long, b long"))
