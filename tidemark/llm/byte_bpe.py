@@ -4,7 +4,9 @@ Long texts are cut into overlapping chunks that are pre-tokenised in parallel,
 each from its own start. A pre-token depends only on the text from its start
 on, so where two chunks first agree on a boundary inside their overlap they
 agree from there on: those places cut the text into pieces that can be encoded
-separately and put together again without any difference to the whole.
+separately and put together again without any difference to the whole. The
+pattern looks one character ahead after white space, so only boundaries between
+a character and following white space are used.
 """
 
 from __future__ import annotations
@@ -74,7 +76,8 @@ def _boundaries(size: int, overlap: int):
         for batch in pieces(batches):
             heads, tails = [], []
             for text in batch["text"].to_pylist():
-                starts = np.array([m.start() for m in find(text)], np.int32)
+                starts = [m.start() for m in find(text)]
+                starts = np.array([s for s in starts if text[s] in " \n" and s and not text[s - 1].isspace()], np.int32)
                 heads.append(starts[starts < overlap])
                 tails.append(starts[starts >= size] - size)
             more = [pa.array(x, pa.list_(pa.int32())) for x in (heads, tails)]

@@ -38,7 +38,10 @@ def _slices(codes: np.ndarray, width: int) -> np.ndarray:
 
 
 def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs: int = 3, seed: int = 1) -> Network:
-    """Fit by Adam on ``windows`` (n, WINDOW) of bytes and the indexes of their languages."""
+    """Fit by Adam on ``windows`` (n, WINDOW) of bytes and the indexes of their languages.
+
+    Few windows are gone through more often, so that there are always about 400 steps or more.
+    """
     rng = np.random.default_rng(seed)
     shapes = [(256, EMBED)]
     for width in WIDTHS:
@@ -47,7 +50,7 @@ def train(windows: np.ndarray, labels: np.ndarray, languages: list[str], epochs:
     weights = [(rng.normal(0, (1 if i == 0 else (2 / s[0]) ** 0.5), s) if len(s) > 1 else np.zeros(s)).astype(np.float32) for i, s in enumerate(shapes)]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, 400 * 64 // len(windows))):
         for rows in np.array_split(rng.permutation(len(windows)), max(1, len(windows) // 64)):
             step += 1
             for w, g, (m, v) in zip(weights, _gradients(weights, windows[rows], labels[rows]), moments, strict=True):

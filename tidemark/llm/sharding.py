@@ -48,7 +48,7 @@ def shard_by_size(docs: DataFrame, shards: int = 24) -> DataFrame:
     uniform = (F.pmod(F.xxhash64("doc_id", "text_crc32", F.lit("draw")), F.lit(1 << 40)) + 0.5) / (1 << 40)
     drawn = slim.orderBy(-F.ln(uniform) / F.col("size"), "key").select("key").limit(ranges * SAMPLE_PER_RANGE)
     keys = sorted(r.key for r in drawn.collect())
-    cuts = sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else []
+    cuts = sorted({keys[i * len(keys) // ranges] for i in range(1, ranges)}) if keys else [0.0]
     splits = [-1.0, *cuts, float(_TIES << 32)]
     ranged = Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(slim)
 
