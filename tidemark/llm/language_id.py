@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import as_bytes, pieces
+from tidemark.llm.tables import as_bytes, pieces, thinned
 
 #: Bytes per window, filter widths, filters per width, numbers per embedded byte.
 WINDOW, WIDTHS, FILTERS, EMBED = 256, (2, 3, 4), 12, 8
@@ -137,12 +137,13 @@ def text_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def fit(labelled: DataFrame, max_docs: int = 2500, max_bytes: int = 1024) -> Network | None:
     """Train on ``labelled(text, lang)``; null texts and languages are left out.
 
-    At most ``max_docs`` texts are used, chosen by hash, and of each a stretch
+    At most ``max_docs`` texts are used, drawn at random, and of each a stretch
     of ``max_bytes`` characters from a place chosen by hash. None without any.
     """
     place = F.pmod(F.xxhash64("text", F.lit("place")), F.greatest(F.length("text") - max_bytes, F.lit(1)))
     sample = (
-        labelled.where("text IS NOT NULL AND lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
+        thinned(labelled.where("lang IS NOT NULL"), max_docs)
+        .where("text IS NOT NULL AND text RLIKE '\\\\p{L}'")
         .select("lang", F.xxhash64("text").alias("order"), F.substring("text", (place + 1).cast("int"), F.lit(max_bytes)).alias("text"))
         .orderBy("order", "lang", "text")
         .limit(max_docs)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import pieces, written
+from tidemark.llm.tables import pieces, thinned, written
 
 KINDS = ("email", "ip", "card", "phone")
 LABELERS = ("format", "check", "gazetteer", "context", "edges")
@@ -196,7 +196,7 @@ def find_personal_data(docs: DataFrame, max_training: int = 20_000) -> DataFrame
     ``spans`` is a list of (kind, start, end, exact) in code points, end
     exclusive, ordered by kind as in KINDS, then by start. Exact spans always
     stay; others are the classifier's. It is trained on at most
-    ``max_training`` candidates, chosen by hash; the reliabilities come from
+    ``max_training`` candidates, drawn at random; the reliabilities come from
     all. Null and empty texts have no spans; repeated rows get a row each.
     """
     fields = "array<struct<kind:string,start:int,end:int,exact:boolean,votes:string,features:array<int>>>"
@@ -205,7 +205,7 @@ def find_personal_data(docs: DataFrame, max_training: int = 20_000) -> DataFrame
     each = found.select("doc_id", F.inline("candidates"))
     # At most 4 * 3^5 patterns, whatever the number of documents.
     patterns = {(r.kind, r.votes): r.n for r in each.groupBy("kind", "votes").agg(F.count("*").alias("n")).collect()}
-    sample = each.select("kind", "votes", "features").orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(max_training).collect()
+    sample = thinned(each, max_training).select("doc_id", "start", "kind", "votes", "features").orderBy(F.xxhash64("doc_id", "start"), "doc_id", "start").limit(max_training).collect()
     chance = estimate(patterns) if patterns else {}
     weights = train([r.features for r in sample], np.array([chance[r.kind, r.votes] for r in sample])) if sample else np.zeros(FEATURES + 1)
 

@@ -29,6 +29,15 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def thinned(df: DataFrame, rows: int) -> DataFrame:
+    """A random part of ``df`` of about twice ``rows`` rows; all of a smaller table.
+
+    Ordering and limiting this part sends few rows to the driver however many tasks there are.
+    """
+    total = df.count()
+    return df.sample(fraction=2 * rows / total, seed=1) if total > 2 * rows else df
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``column``; a longer text stays whole."""
     for batch in batches:

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.tables import thinned
+
 #: (verdict, host, path prefix); a rule holds for its host and all subdomains.
 RULES = (
     ("allow", "org", "/"),
@@ -56,11 +58,11 @@ def _characters(urls: DataFrame) -> DataFrame:
 def fit(labelled: DataFrame, n: int = 3, features: int = 1 << 14, max_rows: int = 20_000, penalty: float = 1e-4) -> PipelineModel | None:
     """Fit on ``labelled(url, block boolean)``; null urls or labels are left out.
 
-    At most ``max_rows`` labelled rows are used, chosen by hash. None when the
+    At most ``max_rows`` labelled rows are used, drawn at random. None when the
     rows don't hold both labels: there is nothing to tell apart then.
     """
     rows = (
-        labelled.where("url IS NOT NULL AND block IS NOT NULL")
+        thinned(labelled.where("url IS NOT NULL AND block IS NOT NULL"), max_rows)
         .select("url", F.col("block").cast("double").alias("label"))
         .orderBy(F.xxhash64("url", "label"), "url")
         .limit(max_rows)
