@@ -37,10 +37,10 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     assert "ReadSchema: struct<symbol:string,security_name:string>" in plan
 
 
-def test_hot_symbols_spread_over_chunks(spark, sf_small):
+def test_long_series_can_be_split_into_chunks(spark, sf_small):
     clean_rows = cleaning.clean(prices.raw_table(spark, sf_small), sort=False)
-    split = prices.add_features(clean_rows, sorted_output=True, split_hot_keys="auto", hot_key_rows=100)
+    split = prices.add_features(clean_rows, sorted_output=True, split_keys=True)
     plan = plan_of(split)
     assert "rangepartitioning(symbol" in plan and "_chunk" in plan
-    plain = prices.add_features(clean_rows, sorted_output=True, split_hot_keys="auto")
+    plain = prices.add_features(clean_rows, sorted_output=True)
     assert "_chunk" not in plan_of(plain)

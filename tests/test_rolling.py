@@ -28,9 +28,9 @@ def features_of(spark, rows, **kw):
     return out
 
 
-@pytest.mark.parametrize("split", [True, False, "auto"])
+@pytest.mark.parametrize("split", [True, False])
 def test_warm_up_and_means(spark, split):
-    out = features_of(spark, ramp(), split_hot_keys=split)
+    out = features_of(spark, ramp(), split_keys=split)
     vols = [r.vol_moving_avg for r in out]
     assert vols[:29] == [None] * 29
     assert vols[29:] == [1550.0, 1650.0, 1750.0]
@@ -110,7 +110,7 @@ def _brute_force(rows, window, min_count, stat, value_idx):
     return {k: sorted(v, key=lambda x: (x is None, x)) for k, v in out.items()}
 
 
-@pytest.mark.parametrize("split", [True, "auto"])
+@pytest.mark.parametrize("split", [True, False])
 @pytest.mark.parametrize("window,min_count,stat", [(30, 30, "mean"), (7, 3, "median"), (5, 1, "mean"), (1, 1, "median")])
 def test_chunked_windows_match_brute_force(spark, window, min_count, stat, split):
     rnd = random.Random(window * 31 + min_count)
@@ -132,8 +132,7 @@ def test_chunked_windows_match_brute_force(spark, window, min_count, stat, split
         stat=stat,
         order=FEATURE_ORDER,
         chunk_rows=32,
-        split_hot_keys=split,
-        hot_key_rows=100,  # only HOT is split in "auto" mode
+        split_keys=split,
     )
     got = {}
     for r in out.collect():
@@ -142,13 +141,13 @@ def test_chunked_windows_match_brute_force(spark, window, min_count, stat, split
     assert got == _brute_force(rows, window, min_count, stat, 8)
 
 
-@pytest.mark.parametrize("split", [True, False, "auto"])
+@pytest.mark.parametrize("split", [True, False])
 def test_sorted_output_is_globally_ordered(spark, split):
     rows = ramp("B", 100) + ramp("A", 90) + ramp("C", 5)
     df = spark.createDataFrame(rows, SCHEMA).repartition(4)
     out = rolling_row_stats(
         df, {"v": "volume"}, window=30, order=FEATURE_ORDER, chunk_rows=32, sorted_output=True,
-        split_hot_keys=split, hot_key_rows=95,
+        split_keys=split,
     )
     keys = [(r.symbol, r.trade_date) for r in out.collect()]
     assert keys == sorted(keys)

@@ -154,9 +154,3 @@ def test_scan_rejects_empty_folder(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     with pytest.raises(FileNotFoundError):
         csv_io.scan_price_folders(spark, [f"{scratch}/empty"])
-
-
-def test_broadcast_only_below_bound(spark):
-    small = spark.range(10)
-    assert "broadcast" in str(storage.broadcast_if_small(small, 100)._jdf.queryExecution().logical()).lower()
-    assert storage.broadcast_if_small(small, 5) is small

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign, digits, optionally a point and digits, optionally an exponent.
-ASCII_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+ASCII_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 # Texts that a price file uses for a missing value.
 NULL_TOKENS = ["", "null", "NULL", "N/A", "n/a", "NA", "NaN", "nan", "None"]
@@ -20,7 +20,7 @@ def finite_or_null(c: Column) -> Column:
 
 def ascii_trim(c: Column) -> Column:
     """Remove leading and trailing ASCII white space (not other Unicode spaces)."""
-    return F.regexp_replace(c, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    return F.regexp_replace(c, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", "")
 
 
 def is_ascii_number(c: Column) -> Column:

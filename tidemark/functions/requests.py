@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.numbers import ascii_trim, is_ascii_number
 
-_NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+_NON_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)\z"
 
 # Validation outcomes, in the order they are tested.
 STATUSES = ["missing", "not_numeric", "not_finite", "negative", "ok"]

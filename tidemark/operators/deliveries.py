@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import BAR_COLUMNS, VALUE_COLUMNS
+from tidemark.functions.dates import utc_instant
 from tidemark.functions.numbers import finite_or_null
 from tidemark.functions.symbols import symbol_from_path
 
@@ -68,7 +69,7 @@ def latest_lines(timed: DataFrame, key: list[str]) -> DataFrame:
 def current_bars(rows: DataFrame, as_of: str | None = None, combine_copies: bool = True) -> DataFrame:
     """The current price bars from raw price lines.
 
-    ``as_of`` (a timestamp literal) restricts the input to deliveries whose
+    ``as_of`` (a time, in UTC when it names no zone) restricts the input to deliveries whose
     time is at or before it, which rebuilds the bars as they were then.
     Values are as delivered, NaN and infinities as NULL; ``symbol`` is the
     file's base name up to its first dot.
@@ -81,7 +82,7 @@ def current_bars(rows: DataFrame, as_of: str | None = None, combine_copies: bool
     """
     timed = with_delivery_time(rows.distinct() if combine_copies else rows)
     if as_of is not None:
-        timed = timed.where(F.col("delivery_time") <= F.lit(as_of).cast("timestamp"))
+        timed = timed.where(F.col("delivery_time") <= utc_instant(as_of))
     bars = latest_lines(timed, ["source_file", "trade_date"])
     bars = finite_values(with_symbol(bars))
     return bars.select(*BAR_COLUMNS)

@@ -5,35 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.storage import broadcast_if_small
 
-# A listing table holds about one row per traded security; broadcast it only
-# below this many rows, otherwise shuffle-join (AQE handles hot symbols).
-LOOKUP_BROADCAST_ROWS = 2_000_000
-
-
-def attach_names(bars: DataFrame, meta: DataFrame, max_broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
+def attach_names(bars: DataFrame, meta: DataFrame) -> DataFrame:
     """Left join on the exact symbol text to add ``security_name``.
 
     Unmatched symbols keep a NULL name; a symbol listed k times yields k rows,
-    as an equi-join does.
+    as an equi-join does. Spark chooses the join by the lookup's size in bytes.
     """
     names = meta.select("symbol", "security_name")
-    return bars.join(broadcast_if_small(names, max_broadcast_rows), "symbol", "left")
+    return bars.join(names, "symbol", "left")
 
 
 def unmatched_symbols(raw: DataFrame, meta: DataFrame) -> DataFrame:
     """Price symbols with no exact lookup row, and whether a near match exists.
 
-    A near match equals after trimming spaces and ignoring case. Both lookup
+    A near match equals after trimming white space and ignoring case. Both lookup
     key sets are distinct symbol lists, one row per listing at most.
     """
     per_symbol = raw.groupBy("symbol").agg(F.count("*").alias("rows"))
     exact = meta.select("symbol").distinct()
     missing = per_symbol.join(exact, "symbol", "left_anti")
-    norm = meta.select(F.lower(F.trim("symbol")).alias("_norm")).distinct()
+    def bare(symbol: str):
+        return F.lower(F.regexp_replace(symbol, r"^\s+|\s+\z", ""))
+
+    norm = meta.select(bare("symbol").alias("_norm")).distinct()
     return (
-        missing.withColumn("_norm", F.lower(F.trim("symbol")))
+        missing.withColumn("_norm", bare("symbol"))
         .join(norm.withColumn("near_match", F.lit(True)), "_norm", "left")
         .select("symbol", "rows", F.coalesce("near_match", F.lit(False)).alias("near_match"))
     )

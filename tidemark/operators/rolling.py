@@ -102,21 +102,6 @@ def _stat_columns(columns: dict[str, str | tuple[str, str]], stat: str) -> dict[
     return {o: (v, stat) if isinstance(v, str) else v for o, v in columns.items()}
 
 
-# A key with more rows than this is "hot": its window is split into chunks.
-# Below it a whole series fits one task comfortably (tens of MB per series).
-HOT_KEY_ROWS = 1_000_000
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """Keys with more than ``min_rows`` rows.
-
-    A partial aggregate; at most ``total rows / min_rows`` keys come back,
-    which bounds what reaches the driver and the filter built from them.
-    """
-    counts = df.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > min_rows)
-    return [r[0] for r in counts.select(key).collect()]
-
-
 def _plain_window(
     df: DataFrame, specs: dict, window: int, min_count: int, key: str, order: Sequence, sorted_output: bool
 ) -> DataFrame:
@@ -166,11 +151,9 @@ def rolling_row_stats(
     key: str = "symbol",
     order: Sequence[str | Column] = ("trade_date",),
     bucket: Column | None = None,
-    split_hot_keys: bool | str = "auto",
-    hot_key_rows: int = HOT_KEY_ROWS,
+    split_keys: bool = False,
     chunk_rows: int = 4096,
     sorted_output: bool = False,
-    hot: list | None = None,
 ) -> DataFrame:
     """Add rolling ``stat`` columns over ``window`` rows per ``key``.
 
@@ -179,13 +162,8 @@ def rolling_row_stats(
     within a key (ascending, nulls first). With ``sorted_output`` the result
     is globally ordered by key and ``order``, sharing the window's exchange.
 
-    ``split_hot_keys``: ``True`` splits every key into chunks, ``False`` never
-    does, ``"auto"`` (default) splits only keys with more than
-    ``hot_key_rows`` rows and runs the rest as one plain window. (With sorted
-    output and hot keys present, every key takes the split path so that one
-    range partitioning orders the whole result.) ``hot`` may give the hot
-    keys directly, e.g. counted on a cheaper upstream table whose per-key
-    counts bound those of ``df``, so that ``df`` is not computed twice.
+    Each key is one window partition. For series too long for one task,
+    ``split_keys`` cuts every key into chunks of ``chunk_rows`` rows, with equal results.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
@@ -195,26 +173,9 @@ def rolling_row_stats(
     specs = _stat_columns(columns, stat)
     bucket = month_bucket(order[0]) if bucket is None else bucket
 
-    def plain(frame: DataFrame) -> DataFrame:
-        return _plain_window(frame, specs, window, min_count, key, order, sorted_output)
-
-    def split(frame: DataFrame) -> DataFrame:
-        return _split_window(frame, specs, window, min_count, key, order, bucket, chunk_rows, sorted_output)
-
-    if split_hot_keys is True:
-        return split(df)
-    if split_hot_keys is False:
-        return plain(df)
-    if split_hot_keys != "auto":
-        raise ValueError("split_hot_keys must be True, False or 'auto'")
-    if hot is None:
-        hot = hot_keys(df, key, hot_key_rows)
-    if not hot:
-        return plain(df)
-    if sorted_output:
-        return split(df)
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
-    return plain(df.where(~is_hot)).unionByName(split(df.where(is_hot)))
+    if split_keys:
+        return _split_window(df, specs, window, min_count, key, order, bucket, chunk_rows, sorted_output)
+    return _plain_window(df, specs, window, min_count, key, order, sorted_output)
 
 
 def rolling_calendar_mean(

@@ -17,8 +17,9 @@ def landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     (one table partitioned by outcome); return the accepted rows."""
     classified = landing.classify_lines(tables.landing_lines(spark, data_dir), ["file_path"])
     path = storage.work_dir(spark, data_dir, "landing", "parsed")
-    storage.write_parquet(landing.with_outcome(classified, ["file_path"], "file_path"), path, partition_by=["outcome"])
-    stored = spark.read.parquet(path)
+    parsed = landing.with_outcome(classified, ["file_path"], "file_path")
+    storage.write_parquet(parsed, path, partition_by=["outcome"])
+    stored = storage.read_parquet(spark, path, parsed.schema)
     return stored.where(F.col("outcome") == "accepted").select(
         "file_path", "line_no", "symbol", "trade_date", *landing.CSV_COLUMNS.keys()
     )

@@ -164,14 +164,13 @@ def train_and_store(spark: SparkSession, data_dir: str, preset: str = MAIN_PRESE
     return storage.read_parquet(spark, mpath, METRICS_SCHEMA)
 
 def stored_model(spark: SparkSession, data_dir: str, preset: str = MAIN_PRESET) -> PipelineModel:
-    """Load the stored model once; train and store it first if there is none (or it is damaged)."""
+    """Load the stored model once; train and store it first if there is none.
+
+    The metrics are written after the model, so where they are complete, so is the model.
+    """
     path = model_path(spark, data_dir, preset)
-    if storage.is_complete(spark, metrics_path(spark, data_dir, preset)):
-        try:
-            return load_model(path)
-        except Exception:  # a model cut short by a lost job is rebuilt below
-            pass
-    train_and_store(spark, data_dir, preset)
+    if not storage.is_complete(spark, metrics_path(spark, data_dir, preset)):
+        train_and_store(spark, data_dir, preset)
     return load_model(path)
 
 # ------------------------------------------------------------ jobs
@@ -231,7 +230,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained model predicts the test rows, is stored, reloaded and predicts again:
     both predictions side by side."""
     rows = split_rows_of(spark, data_dir)
-    model = stored_model(spark, data_dir)
+    model = fit(rows, MAIN_PRESET)
     path = storage.work_dir(spark, data_dir, "models", "roundtrip")
     save_model(model, path)
     reloaded = load_model(path)

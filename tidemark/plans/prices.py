@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import FEATURE_COLUMNS, PRICE_COLUMNS, TIE_BREAK_COLUMNS
-from tidemark.functions.symbols import symbol_from_path
 from tidemark.operators import cleaning, deliveries, lookup, rolling
 from tidemark.sources import storage, tables
 
@@ -60,9 +59,7 @@ def add_features(
     clean_rows: DataFrame,
     window: int = WINDOW_ROWS,
     sorted_output: bool = False,
-    split_hot_keys: bool | str = "auto",
-    hot_key_rows: int = rolling.HOT_KEY_ROWS,
-    hot: list | None = None,
+    split_keys: bool = False,
 ) -> DataFrame:
     """Add ``vol_moving_avg`` and ``adj_close_rolling_med`` (a mean, despite its name).
 
@@ -78,26 +75,15 @@ def add_features(
         key="symbol",
         order=FEATURE_ORDER,
         bucket=rolling.month_bucket("trade_date"),
-        split_hot_keys=split_hot_keys,
-        hot_key_rows=hot_key_rows,
+        split_keys=split_keys,
         sorted_output=sorted_output,
-        hot=hot,
     )
 
 
 def features(rows: DataFrame, meta: DataFrame, as_of: str | None = None, sorted_output: bool = False) -> DataFrame:
-    """Feature table straight from price lines and the lookup.
-
-    Hot symbols are found by counting the raw lines per symbol (one scan and
-    a partial aggregate), which bounds each symbol's current bars, instead of
-    computing the current bars once more just to count them. (A symbol listed
-    k times in the lookup has k times its bars; the bound then errs only on
-    the side of splitting a few more symbols, which stays exact.)
-    """
+    """Feature table straight from price lines and the lookup."""
     clean_rows = cleaning.clean(combine(rows, meta, as_of=as_of), sort=False)
-    raw_symbols = rows.select(symbol_from_path(F.col("source_file")).alias("symbol"))
-    hot = rolling.hot_keys(raw_symbols, "symbol", rolling.HOT_KEY_ROWS // 2)
-    return add_features(clean_rows, sorted_output=sorted_output, hot=hot)
+    return add_features(clean_rows, sorted_output=sorted_output)
 
 
 # ------------------------------------------------------------ stored tables

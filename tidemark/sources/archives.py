@@ -17,7 +17,6 @@ from __future__ import annotations
 import io
 import sys
 import zipfile
-import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -32,12 +31,6 @@ PRICE_FOLDERS = ("etfs", "stocks")
 # Characters of member text per emitted chunk (bounds the size of one row).
 CHUNK_BYTES = 4 << 20
 
-# Upper bound on the tasks that read archives; beyond it a task reads several.
-# Arrow hands a task its archives in batches of
-# ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows, so sessions reading
-# very large archives should lower that setting to bound task memory.
-MAX_ARCHIVE_TASKS = 100_000
-
 MEMBER_CHUNK_SCHEMA = T.StructType(
     [
         T.StructField("archive_path", T.StringType()),
@@ -82,7 +75,7 @@ def _member_chunks(archive_path: str, content: bytes) -> Iterator[tuple]:
                 continue
             try:
                 data = zf.read(info)
-            except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError) as exc:
+            except Exception as exc:  # every codec has its own errors; encrypted members raise RuntimeError
                 yield (archive_path, info.filename, None, None, f"{type(exc).__name__}: {exc}")
                 continue
             text = data.decode("utf-8", errors="replace")
@@ -109,9 +102,8 @@ def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in MEMBER_CHUNK_SCHEMA.fields]
     for batch in batches:
         for path, content in zip(batch["archive_path"], batch["content"]):
-            rows = list(_member_chunks(path, bytes(content)))
-            if rows:
-                yield pd.DataFrame(rows, columns=cols)
+            for row in _member_chunks(path, bytes(content)):
+                yield pd.DataFrame([row], columns=cols)
 
 
 def member_chunks(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
@@ -119,7 +111,7 @@ def member_chunks(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     # Ship this module's code with the task, so executors need no install of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     n = archives.select("archive_path").count()
-    tasks = min(max(1, -(-n // archives_per_task)), MAX_ARCHIVE_TASKS)
+    tasks = max(1, -(-n // archives_per_task))
     spread = archives.select("archive_path", "content").repartition(tasks, "archive_path")
     return spread.mapInPandas(_read_members, MEMBER_CHUNK_SCHEMA)
 

@@ -66,10 +66,10 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Every non-blank line with its file's header, parsed fields and ``reason`` (NULL if accepted)."""
     keys = list(file_keys)
     text = lines.withColumn("_text", _clean_text(F.col("line"), F.col("line_no") == 1))
-    text = text.where(F.trim(F.col("_text")) != "")
+    text = text.where(F.col("_text").rlike(r"\S"))
     # One row per file: header size and the position of every known column,
     # so each data line only indexes into its fields.
-    names = F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x))
+    names = F.transform(F.split(F.col("_text"), ",", -1), lambda x: F.trim(x, F.lit(" \t")))
     headers = (
         text.where(F.col("line_no") == 1)
         .select(*keys, names.alias("_names"))
@@ -95,7 +95,7 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
 
     def value(name: str) -> Column:
         p = _pos(name)
-        return F.when(p > 0, F.trim(F.try_element_at(F.col("_fields"), p)))
+        return F.when(p > 0, F.trim(F.try_element_at(F.col("_fields"), p), F.lit(" \t")))
 
     date_text = value("Date")
     numbers_ok = F.lit(True)

@@ -18,7 +18,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -38,17 +37,14 @@ STORE_LAYOUT = "v2"
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of the entries directly under ``data_dir`` (names, sizes, modification times).
-
-    One listing call, however many files a table folder holds; rewriting a
-    table changes its entry's modification time.
-    """
+    """A digest of all files under ``data_dir`` at any depth (paths, sizes, modification times)."""
     fs, hpath = _jvm_path(spark, data_dir)
     if not fs.exists(hpath):
         return "missing"
-    entries = [
-        f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}" for st in fs.listStatus(hpath)
-    ]
+    files, entries = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
 
 
@@ -180,17 +176,3 @@ def read_version_before(spark: SparkSession, base: str, version: int, schema: St
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(version_path(base, earlier[-1]))
 
-
-# ---------------------------------------------------------------- joins
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it holds at most ``max_rows`` rows.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading early.
-    Beyond the bound the side is returned as is and Spark plans a shuffle join
-    (with AQE free to pick a broadcast at run time when the real size allows).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

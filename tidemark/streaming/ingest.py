@@ -16,21 +16,19 @@ def bars_stream_ingest(
     source: str,
     sink: str,
     checkpoint: str,
-    dedupe_delay: str = "1 day",
     files_per_batch: int = 1,
 ) -> None:
     """Append delivered price lines to the raw landing table at ``sink``, exactly once.
 
     Re-sent copies of a line (same delivery_id and line_no, identical rows)
-    are dropped with streaming deduplication; the event time is part of the
-    key, so the watermark lets Spark expire the dedupe state. The Parquet
+    are dropped with streaming deduplication. There is no watermark: a line
+    counts however late it comes, so the state holds every line's key (keep it
+    in RocksDB on a large stream). The Parquet
     file sink commits through the checkpoint, so restarts neither lose nor
     repeat rows.
     """
     rows = read_file_stream(spark, source, tables.PRICE_ROWS_SCHEMA, files_per_batch)
-    unique = rows.withWatermark("delivered_at", dedupe_delay).dropDuplicates(
-        ["delivery_id", "line_no", "delivered_at"]
-    )
+    unique = rows.dropDuplicates(["delivery_id", "line_no", "delivered_at"])
     out = deliveries.finite_values(deliveries.with_symbol(unique)).select(*BAR_COLUMNS)
     writer = out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     run_available(writer.outputMode("append"))
