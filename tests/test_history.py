@@ -67,16 +67,30 @@ def test_merges_are_idempotent_and_order_free(spark, scratch, sf_small):
 
 
 def test_delivery_split_across_merges_keeps_its_time(spark, scratch):
-    # Made-up deliveries: one arrives in two parts around another.
-    early = [line("stocks/X.csv", 1, 2, "2026-01-02", 10.0, T0)]
-    late_part = [line("stocks/X.csv", 1, 3, "2026-01-03", 10.0, T0 + dt.timedelta(seconds=30))]
-    other = [line("stocks/X.csv", 2, 2, "2026-01-03", 20.0, T0 + dt.timedelta(seconds=10))]
-    store = f"{scratch}/s"
-    for chunk in (early, other, late_part):
-        history.merge_bars(spark, store, price_rows(spark, chunk))
-    got = {r.trade_date: r.delivery_id for r in history.read_bars(spark, store).collect()}
-    # Delivery 1 is timed by its first line (T0), before delivery 2: 2 wins 2026-01-03.
-    assert got == {"2026-01-02": 1, "2026-01-03": 2}
+    # Made-up deliveries: one arrives in two parts around another, which may also replace its first line.
+    first = line("stocks/X.csv", 1, 2, "2026-01-02", 10.0, T0)
+    late_part = line("stocks/X.csv", 1, 3, "2026-01-03", 10.0, T0 + dt.timedelta(seconds=30))
+    rival = line("stocks/X.csv", 2, 2, "2026-01-03", 20.0, T0 + dt.timedelta(seconds=10))
+    replaced = line("stocks/X.csv", 2, 3, "2026-01-02", 20.0, T0 + dt.timedelta(seconds=11))
+    for i, (other, winner) in enumerate((([rival], 1), ([rival, replaced], 2))):
+        for k, order in enumerate((([first], other, [late_part]), ([late_part], other, [first]))):
+            store = f"{scratch}/s{i}{k}"
+            for chunk in order:
+                history.merge_bars(spark, store, price_rows(spark, chunk))
+            got = {r.trade_date: r.delivery_id for r in history.read_bars(spark, store).collect()}
+            # Delivery 1 is timed by its first line (T0), before delivery 2: 2 wins 2026-01-03.
+            assert got == {"2026-01-02": winner, "2026-01-03": 2}
+
+
+def test_restatement_without_open_price_removes_the_feature_row(spark, scratch, sf_small):
+    # Made-up deliveries: the second restates the only day of the file without an open price.
+    meta = tables.symbol_meta(spark, sf_small)
+    given = line("stocks/X.csv", 1, 2, "2026-01-02", 10.0, T0)
+    restated = ("stocks/X.csv", 2, 2, "2026-01-02", None, 2.0, 0.5, 10.0, 10.0, 100.0, T0 + dt.timedelta(days=1))
+    for row, left in ((given, 1), (restated, 0)):
+        touched = history.merge_bars(spark, f"{scratch}/bars", price_rows(spark, [row]))
+        history.refresh_features(spark, f"{scratch}/bars", f"{scratch}/features", meta, touched)
+        assert history.read_features(spark, f"{scratch}/features").count() == left
 
 
 def test_feature_diff_kinds(spark):
