@@ -1,13 +1,16 @@
 """Jobs without a plain-SQL statement of their result, checked by brute force or round trips."""
 
+import datetime as dt
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import duck, multiset
-from tidemark.plans import audits, files, history, ingest, model, pipeline, prices
-from tidemark.sources import storage, tables
+from tests.helpers import assert_same, duck, multiset
+from tidemark.operators import deliveries
+from tidemark.plans import audits, files, history, ingest, model, pipeline, prices, requests
+from tidemark.sources import csv_io, storage, tables
 
 
 def test_volume_quantiles_within_rank_error(spark, odd_dir):
@@ -140,6 +143,41 @@ def test_landing_merge_is_idempotent(spark, sf_small):
 
 
 def test_csv_folder_scan_reads_export(spark, sf_small):
-    scanned = files.csv_folder_scan(spark, sf_small)
-    exported = files.export_symbol_csv(spark, sf_small)
-    assert scanned.count() == exported.count()
+    scanned = files.scan_folders(spark, files.export_bars(spark, sf_small))
+    exported = deliveries.with_symbol(files.export_symbol_csv(spark, sf_small)).select(scanned.columns)
+    assert multiset(scanned.collect()) == multiset(exported.collect())
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_folders_and_lookup_give_the_raw_table(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    root = files.export_bars(spark, data_dir)
+    csv_io.write_exact_csv(tables.symbol_meta(spark, data_dir), f"{root}/lookup")
+    assert_same(files.combine_folders(spark, root, f"{root}/lookup"), duck(data_dir), prices.RAW_PRICES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_scored_csv_keeps_requests(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    back = requests.scored_requests_csv(spark, data_dir)
+    sent = tables.score_requests(spark, data_dir)
+    assert sorted(map(tuple, back.select(sent.columns).collect()), key=str) == sorted(map(tuple, sent.collect()), key=str)
+    scored = requests.score_requests(spark, data_dir)
+    got = back.select("request_id", "received_at", "status", "vol_prediction")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, scored.collect()), key=str)
+
+
+def test_archive_features_follow_the_archive_received_last(spark, sf_small):
+    built = ingest.archive_features(spark, sf_small)
+    bars, drops = ingest.archive_bars(spark, sf_small).collect(), tables.archive_files(spark, sf_small).collect()
+    received = {d.archive_path: d.received_at for d in drops}
+    latest = {}
+    for bar in bars:
+        key = (*bar.member.split("/")[-2:], bar.trade_date)
+        latest[key] = max(latest.get(key, (dt.datetime.min, "")), (received[bar.archive_path], bar.archive_path))
+    names = Counter(r.symbol for r in tables.symbol_meta(spark, sf_small).collect())
+    expected = Counter()
+    for bar in bars:
+        if latest[(*bar.member.split("/")[-2:], bar.trade_date)][1] == bar.archive_path and bar.open_px is not None:
+            expected[bar.symbol, bar.trade_date, bar.open_px] += names.get(bar.symbol, 1)
+    assert Counter((r.symbol, r.trade_date, r.open_px) for r in built.collect()) == expected

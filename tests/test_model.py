@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.plans import model, requests
+from tidemark.sources import csv_io
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +121,8 @@ def test_literal_pairs_and_probes(spark, steps, scratch):
     bounds = vals.agg(F.min("v"), F.max("v"), F.min("p"), F.max("p")).first()
     assert bounds[0] >= 0 and bounds[1] <= 2_326_635_323 and bounds[2] >= -100_000 and bounds[3] <= 100_000
     out = f"{scratch}/scored_csv"
-    requests.write_scored_csv(requests.score(probes, fitted), out)
-    back = spark.read.option("header", "true").csv(out)
-    assert back.count() == 200 and back.columns == ["request_id", "received_at", "status", "prediction"]
+    scored = requests.score_with_inputs(probes.withColumn("received_at", F.timestamp_micros("request_id")), fitted)
+    csv_io.write_exact_csv(scored, out)
+    back = csv_io.read_exact_csv(spark, out, scored.schema)
+    assert back.columns == ["request_id", "received_at", "vol_moving_avg", "adj_close_rolling_med", "status", "vol_prediction"]
+    assert back.count() == 200 and sorted(back.collect(), key=str) == sorted(scored.collect(), key=str)

@@ -154,3 +154,63 @@ def test_scan_rejects_empty_folder(spark, scratch):
     os.makedirs(f"{scratch}/empty")
     with pytest.raises(FileNotFoundError):
         csv_io.scan_price_folders(spark, [f"{scratch}/empty"])
+
+
+def test_folder_scan_goes_by_header_names(spark, scratch):
+    import os
+
+    # Files made up for the test: reordered columns, none for Adj Close, odd values, a cut-off line.
+    os.makedirs(f"{scratch}/etfs")
+    with open(f"{scratch}/etfs/AB.X.csv", "w") as f:
+        f.write("Volume,Date,Close,Low,High,Open,Extra\n10,2020-01-02,4,3,5,NaN,x\nabc,2020-01-03,4,3,5,3,x\n10,2020-01-06,4\n")
+    with open(f"{scratch}/etfs/NA.csv", "w") as f:
+        f.write(HEADER + "\r\n2020-01-02,1,2,0.5,1.5,1.25,1E3\r\n")
+    rows = {(r.symbol, r.reason): r for r in csv_io.scan_price_folders(spark, [f"{scratch}/etfs"]).collect()}
+    assert set(rows) == {("AB", None), ("AB", "bad_number"), ("AB", "bad_field_count"), ("NA", None)}
+    first = rows["AB", None]
+    assert (first.trade_date, first.open_px, first.high_px, first.low_px, first.close_px, first.adj_close, first.volume) == (
+        "2020-01-02", None, 5.0, 3.0, 4.0, None, 10.0,
+    )
+    assert (rows["NA", None].adj_close, rows["NA", None].volume) == (1.25, 1000.0)
+    with open(f"{scratch}/lookup.csv", "w") as f:
+        f.write('security_name,other,symbol\n"A, ""B""",1,NA\n,2,AB\n')
+    assert sorted(map(tuple, csv_io.read_lookup(spark, f"{scratch}/lookup.csv").collect())) == [("AB", None), ("NA", 'A, "B"')]
+
+
+def test_member_manifest(spark):
+    import datetime as dt
+
+    empty = io.BytesIO()
+    zipfile.ZipFile(empty, "w").close()
+    when = dt.datetime(2026, 1, 1, 2, 3, 4, 567891)
+    # The last archive is cut off on purpose.
+    contents = {"a.zip": _zip_with_corrupt_member(), "b.zip": empty.getvalue(), "c.zip": _zip_with_corrupt_member()[:200]}
+    df = spark.createDataFrame([(name, when, data) for name, data in contents.items()], tables.ARCHIVE_FILES_SCHEMA)
+    rows = sorted(archives.member_manifest(df).collect(), key=lambda r: (r.archive_path, r.member_no))
+    assert [(r.archive_path, r.member_no, r.member, r.price_member, r.failed) for r in rows] == [
+        ("a.zip", 1, "prices/", False, False),
+        ("a.zip", 2, "prices/README.txt", False, False),
+        ("a.zip", 3, "prices/etfs/GOOD.csv", True, False),
+        ("a.zip", 4, "prices/etfs/EMPTY.csv", True, False),
+        ("a.zip", 5, "prices/stocks/BAD.csv", True, True),
+        ("a.zip", 6, "__MACOSX/prices/etfs/._GOOD.csv", False, False),
+        ("c.zip", 0, None, False, True),
+    ]
+    assert all(bool(r.error) == r.failed and r.received_at == when for r in rows)
+    assert rows[1].size_bytes == len("not a price file") and rows[-1].size_bytes is None
+
+
+def test_landed_file_in_two_parts(spark, scratch):
+    from tidemark.streaming import ingest
+
+    path = "landing/2026-01-02/b1/stocks/AAA.csv"
+    lines = [(path, 1, HEADER), (path, 2, "2026-01-02,1,2,0.5,1.5,1.4,100"), (path, 3, "2026-01-05,1,2,0.5,1.5,1.4,x")]
+    for name, order in {"header first": (lines[:2], lines[2:]), "header last": (lines[1:], lines[:1])}.items():
+        root = f"{scratch}/{name}"
+        for i, part in enumerate(order):
+            spark.createDataFrame(part, tables.LANDING_LINES_SCHEMA).coalesce(1).write.parquet(f"{root}/drop/{i}")
+            ingest.landing_stream_ingest(spark, f"{root}/drop/*/*.parquet", f"{root}/sink", f"{root}/checkpoint")
+        accepted = ingest.read_landing_outcome(spark, f"{root}/sink").collect()
+        rejected = ingest.read_landing_outcome(spark, f"{root}/sink", "quarantined").collect()
+        assert [r.line_no for r in accepted] == [2]
+        assert [(r.line_no, r.reason) for r in rejected] == [(3, "bad_number")]

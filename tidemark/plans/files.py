@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import deliveries
+from tidemark.functions.columns import PRICE_COLUMNS
+from tidemark.operators import deliveries, lookup
 from tidemark.plans import prices
-from tidemark.sources import csv_io, storage, tables
+from tidemark.sources import csv_io, landing, storage, tables
 
 
 def lookup_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +38,29 @@ def export_symbol_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.read_price_files_with_lines(spark, export_bars(spark, data_dir))
 
 
-def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan exported ``etfs`` and ``stocks`` folders as raw price rows with symbols.
+def price_folders(spark: SparkSession, root: str) -> list[str]:
+    """The ``etfs`` and ``stocks`` folders that exist under ``root``."""
+    return [f"{root}/{folder}" for folder in ("etfs", "stocks") if storage.path_exists(spark, f"{root}/{folder}")]
 
-    The folders are written by ``export_bars`` first, laid out like a
-    delivered price archive.
+
+def scan_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price rows, without names, of the CSV files in ``root``'s price folders."""
+    rows = csv_io.scan_price_folders(spark, price_folders(spark, root))
+    return rows.where("reason IS NULL").select("symbol", "trade_date", *landing.CSV_COLUMNS)
+
+
+def combine_folders(spark: SparkSession, root: str, lookup_csv: str) -> DataFrame:
+    """The raw price table from per-symbol CSV files under ``root`` and a lookup CSV.
+
+    Stores the parsed lines, rejected ones with their reason, and from the
+    accepted ones the raw table, replacing what an earlier run on the same files wrote.
     """
-    root = export_bars(spark, data_dir)
-    folders = [f"{root}/{folder}" for folder in ("etfs", "stocks") if storage.path_exists(spark, f"{root}/{folder}")]
-    return csv_io.scan_price_folders(spark, folders)
+    parsed = csv_io.scan_price_folders(spark, price_folders(spark, root)).withColumn("accepted", F.col("reason").isNull())
+    path = storage.work_dir(spark, root, "folder_lines")
+    storage.write_parquet(parsed, path, partition_by=["accepted"])
+    rows = storage.read_parquet(spark, path, parsed.schema).where("accepted")
+    raw = lookup.attach_names(rows, csv_io.read_lookup(spark, lookup_csv)).select(*PRICE_COLUMNS)
+    return prices.ensure_table(spark, storage.work_dir(spark, root, "raw_prices"), lambda: raw, prices.RAW_SCHEMA, rebuild=True)
 
 
 # ------------------------------------------------------------ reference SQL

@@ -6,9 +6,12 @@ chased with its sender while good rows flow on.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import PRICE_COLUMNS
+from tidemark.operators import cleaning, deliveries, lookup
+from tidemark.plans import prices
 from tidemark.sources import archives, landing, storage, tables
 
 
@@ -68,6 +71,30 @@ def archive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return archives.archive_summary(tables.archive_files(spark, data_dir), archive_chunks_table(spark, data_dir))
 
 
+def archive_member_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member of the zip drops with its size and whether it can be read."""
+    return archives.member_manifest(tables.archive_files(spark, data_dir))
+
+
+def latest_archive_bars(bars: DataFrame, drops: DataFrame) -> DataFrame:
+    """Of each file and day the rows of the archive received last; ties go to the larger path."""
+    dated = bars.join(drops.select("archive_path", "received_at"), "archive_path")
+    dated = dated.withColumn("source_file", landing.landing_source_file(F.col("member")))
+    newest = Window.partitionBy("source_file", "trade_date").orderBy(F.desc("received_at"), F.desc("archive_path"))
+    return dated.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").drop("_rank")
+
+
+def archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table straight from zip drops and the lookup, by way of a stored raw table."""
+    bars = deliveries.finite_values(latest_archive_bars(archive_bars(spark, data_dir), tables.archive_files(spark, data_dir)))
+    named = lookup.attach_names(bars.withColumn("trade_date", F.col("trade_date").cast("string")), tables.symbol_meta(spark, data_dir))
+    raw_path = storage.work_dir(spark, data_dir, "archive_raw_prices")
+    raw = prices.ensure_table(spark, raw_path, lambda: named.select(*PRICE_COLUMNS), prices.RAW_SCHEMA, rebuild=True)
+    path = storage.work_dir(spark, data_dir, "archive_features")
+    prices.write_feature_table(prices.add_features(cleaning.clean(raw, sort=False), sorted_output=True), path)
+    return storage.read_parquet(spark, path, prices.FEATURE_SCHEMA)
+
+
 # ------------------------------------------------------------ reference SQL
 # Plain SQL of the landing parser's results over ``landing_lines``; the tests
 # compare the Spark jobs with them in DuckDB.

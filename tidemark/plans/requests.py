@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.dates import utc_date
 from tidemark.functions.requests import parse_request_value, request_status
 from tidemark.plans import model as volume_model
-from tidemark.sources import tables
+from tidemark.sources import csv_io, storage, tables
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -31,14 +31,20 @@ def validate(requests: DataFrame) -> DataFrame:
 
 
 def score(requests: DataFrame, model: PipelineModel) -> DataFrame:
-    """Validate and score: one output row per request, prediction only for ``ok`` rows.
+    """Validate and score: one output row per request, prediction only for ``ok`` rows."""
+    return score_with_inputs(requests, model).select("request_id", "received_at", "status", F.col("vol_prediction").alias("prediction"))
+
+
+def score_with_inputs(requests: DataFrame, model: PipelineModel) -> DataFrame:
+    """Like ``score``, with both inputs as they were sent.
 
     The model runs over every row in a single pass (rejected rows get zeros
     as inputs and their prediction is then blanked), which avoids splitting
     the table and unioning it back.
     """
     checked = validate(requests)
-    inputs = checked.withColumns(
+    sent = F.struct("vol_moving_avg", "adj_close_rolling_med")
+    inputs = checked.withColumn("sent", sent).withColumns(
         {
             "vol_moving_avg": F.coalesce(F.col("vol_moving_avg_value"), F.lit(0.0)),
             "adj_close_rolling_med": F.coalesce(F.col("adj_close_value"), F.lit(0.0)),
@@ -48,8 +54,9 @@ def score(requests: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(
         "request_id",
         "received_at",
+        "sent.*",
         "status",
-        F.when(F.col("status") == "ok", F.col("prediction")).alias("prediction"),
+        F.when(F.col("status") == "ok", F.col("prediction")).alias("vol_prediction"),
     )
 
 
@@ -94,6 +101,14 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return score(tables.score_requests(spark, data_dir), model)
 
 
+def scored_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every request with its inputs, status and prediction as CSV, and read the rows back."""
+    scored = score_with_inputs(tables.score_requests(spark, data_dir), volume_model.stored_model(spark, data_dir))
+    path = storage.work_dir(spark, data_dir, "scored_requests_csv")
+    csv_io.write_exact_csv(scored, path)
+    return csv_io.read_exact_csv(spark, path, scored.schema)
+
+
 def request_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_counts(tables.score_requests(spark, data_dir))
 
@@ -183,8 +198,3 @@ def probe_requests(
         volume.cast("string").alias("vol_moving_avg"),
         price.cast("string").alias("adj_close_rolling_med"),
     )
-
-
-def write_scored_csv(scored: DataFrame, path: str) -> None:
-    """Write scored requests as CSV with a header, replacing earlier output."""
-    scored.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)

@@ -41,6 +41,8 @@ MEMBER_CHUNK_SCHEMA = T.StructType(
     ]
 )
 
+MANIFEST_SCHEMA = "archive_path string, received long, member_no int, member string, size_bytes long, price_member boolean, failed boolean, error string"
+
 LINES_SCHEMA = T.StructType(
     [
         T.StructField("archive_path", T.StringType()),
@@ -116,6 +118,48 @@ def member_chunks(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     return spread.mapInPandas(_read_members, MEMBER_CHUNK_SCHEMA)
 
 
+def _manifest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = ["member_no", "member", "size_bytes", "price_member", "failed", "error"]
+    for batch in batches:
+        for path, received, content in zip(batch["archive_path"], batch["received"], batch["content"]):
+            rows = pd.DataFrame(_entries(bytes(content)), columns=columns, dtype=object)
+            rows.insert(0, "archive_path", path)
+            rows.insert(1, "received", received)
+            yield rows
+
+
+def _entries(content: bytes) -> Iterator[tuple]:
+    """Number, name, size, kind and state of every entry; its data is read in pieces and not kept."""
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+    except Exception as exc:  # a broken directory can fail in many ways
+        yield 0, None, None, False, True, f"unreadable archive: {exc}"
+        return
+    with zf:
+        for number, info in enumerate(zf.infolist(), start=1):
+            error = None
+            try:
+                with zf.open(info) as data:
+                    while data.read(1 << 20):
+                        pass
+            except Exception as exc:  # as in _member_chunks
+                error = f"{type(exc).__name__}: {exc}"
+            yield number, info.filename, info.file_size, is_price_member(info.filename), error is not None, error
+
+
+def member_manifest(archives: DataFrame) -> DataFrame:
+    """One row per entry of each archive, in directory order, and whether its data can be read.
+
+    An archive whose directory can't be read gives one failed row with
+    ``member_no`` 0; one without entries gives none.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    given = archives.select("archive_path", F.unix_micros("received_at").alias("received"), "content")
+    found = given.repartition("archive_path").mapInPandas(_manifest, MANIFEST_SCHEMA)
+    received = F.timestamp_micros("received").alias("received_at")
+    return found.select("archive_path", received, "member_no", "member", "size_bytes", "price_member", "failed", "error")
+
+
 def archive_lines(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     """One row per line of each readable price member, one error row per unreadable member.
 

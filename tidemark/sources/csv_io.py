@@ -11,22 +11,25 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.symbols import symbol_from_path
-from tidemark.sources import storage
+from tidemark.sources import landing, storage
 from tidemark.sources.landing import CSV_COLUMNS
 
 # Stands for NULL while parsing; a control character that text fields do not hold.
 NULL_MARKER = "\u0000"
+# Keeps microseconds and the instant, whatever the session's time zone.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def write_exact_csv(df: DataFrame, path: str, quote_all: bool = False) -> None:
     """Write ``df`` as CSV with a header, keeping text exact (see module doc)."""
     writer = df.write.mode("overwrite").option("header", "true").option("quote", '"').option("escape", '"')
     writer = writer.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    writer = writer.option("timestampFormat", TIMESTAMP_FORMAT)
     writer = writer.option("emptyValue", '""').option("quoteAll", "true" if quote_all else "false")
     writer.csv(path)
 
@@ -39,29 +42,26 @@ def read_exact_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
     unquoted field over as ``nullValue``, a quoted one as ``emptyValue``;
     a marker that cannot occur in text keeps the two apart.)
     """
+    return _exact_reader(spark).schema(schema).csv(path)
+
+
+def _exact_reader(spark: SparkSession) -> DataFrameReader:
     return (
-        spark.read.schema(schema)
-        .option("header", "true")
+        spark.read.option("header", "true")
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "FAILFAST")
         .option("multiLine", "true")
-        .csv(path)
     )
 
 
 # ------------------------------------------------------------ per-symbol price files
 
-PRICE_FILE_SCHEMA = T.StructType(
-    [T.StructField("Date", T.StringType())]
-    + [T.StructField(name, T.DoubleType()) for name in CSV_COLUMNS.values()]
-)
-
-
 def write_price_files(spark: SparkSession, bars: DataFrame, root: str) -> list[str]:
     """Write one CSV per ``source_file`` at ``<root>/<source_file>``.
 
@@ -148,27 +148,41 @@ def read_price_files_with_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scan_price_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    """Read every ``*.csv`` directly inside the given folders as raw price rows.
+    """Parse every ``*.csv`` directly inside the given folders by the rules of landed files.
 
-    One scan over all folders with a declared header layout
-    (``enforceSchema=false`` fails on a file whose header differs), and the
-    symbol taken from each file's name up to its first dot. An empty folder
-    raises, like a missing one.
+    Columns are found by each file's own header. Returns every line but the
+    headers with file_path, symbol, trade_date (text as written), the six values,
+    and the ``reason`` and ``line`` of rejected ones. Large files are read in
+    parts, so lines carry no numbers; a header repeated inside its file is
+    skipped. An empty folder raises, like a missing one.
     """
     for folder in folders:
         if not [p for p in storage.list_files(spark, folder, recursive=False) if p.endswith(".csv")]:
             raise FileNotFoundError(f"no CSV files in {folder}")
-    df = (
-        spark.read.schema(PRICE_FILE_SCHEMA)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("pathGlobFilter", "*.csv")
-        .option("escape", '"')
-        .csv(folders)
+    lines = (
+        spark.read.option("pathGlobFilter", "*.csv")
+        .text(folders)
+        .select(
+            decoded_file_path().alias("file_path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("place"),
+            F.col("value").alias("line"),
+        )
     )
-    name = decoded_file_path("_metadata.file_name")
-    return df.select(
-        symbol_from_path(name).alias("symbol"),
-        F.col("Date").alias("trade_date"),
-        *[F.col(f"`{n}`").alias(c) for c, n in CSV_COLUMNS.items()],
+    headers = lines.where("start = 0").groupBy("file_path").agg(F.min_by("line", "place").alias("header"))
+    data = lines.join(headers, "file_path").where("line <> header").select("file_path", F.lit(2).alias("line_no"), "line")
+    numbered = data.unionByName(headers.select("file_path", F.lit(1).alias("line_no"), F.col("header").alias("line")))
+    classified = landing.classify_lines(numbered, ["file_path"], check_dates=False)
+    return classified.where("line_no > 1 OR reason IS NOT NULL").select(
+        "file_path",
+        symbol_from_path(F.col("file_path")).alias("symbol"),
+        F.col("date_text").alias("trade_date"),
+        *CSV_COLUMNS,
+        "reason",
+        "line",
     )
+
+
+def read_lookup(spark: SparkSession, path: str, symbol: str = "symbol", name: str = "security_name") -> DataFrame:
+    """``(symbol, security_name)`` of a lookup CSV, its columns found by header name in any order."""
+    return _exact_reader(spark).csv(path).select(F.col(f"`{symbol}`").alias("symbol"), F.col(f"`{name}`").alias("security_name"))

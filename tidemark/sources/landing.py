@@ -62,8 +62,11 @@ def _pos(name: str) -> Column:
     return F.col(_pos_col(name))
 
 
-def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """Every non-blank line with its file's header, parsed fields and ``reason`` (NULL if accepted)."""
+def classify_lines(lines: DataFrame, file_keys: Sequence[str], check_dates: bool = True) -> DataFrame:
+    """Every non-blank line with its file's header, parsed fields and ``reason`` (NULL if accepted).
+
+    Without ``check_dates`` any text passes as a date; ``date_text`` holds it as written.
+    """
     keys = list(file_keys)
     text = lines.withColumn("_text", _clean_text(F.col("line"), F.col("line_no") == 1))
     text = text.where(F.col("_text").rlike(r"\S"))
@@ -106,10 +109,10 @@ def classify_lines(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         F.when(~F.col("_header_ok"), F.lit("bad_header"))
         .when(F.col("line_no") == 1, F.lit(None))
         .when(F.size("_fields") != F.col("_n_header"), F.lit("bad_field_count"))
-        .when(valid_iso_date(date_text).isNull(), F.lit("bad_date"))
+        .when(F.lit(check_dates) & valid_iso_date(date_text).isNull(), F.lit("bad_date"))
         .when(~numbers_ok, F.lit("bad_number"))
     )
-    parsed = {"trade_date": valid_iso_date(date_text)}
+    parsed = {"trade_date": valid_iso_date(date_text), "date_text": date_text}
     for col, name in CSV_COLUMNS.items():
         v = value(name)
         parsed[col] = F.when(~is_null_token(v), v.try_cast("double"))

@@ -10,6 +10,10 @@ from tidemark.operators import deliveries
 from tidemark.sources import archives, landing, tables
 from tidemark.streaming.common import batch_folder, read_file_stream, run_available
 
+# Parts by file path in which landed lines are stored.
+LINE_BUCKETS = 64
+LINES = "file_path string, line_no int, line string"
+
 
 def bars_stream_ingest(
     spark: SparkSession,
@@ -43,25 +47,36 @@ def landing_stream_ingest(
 ) -> None:
     """Parse landed CSV files as they arrive into accepted rows and quarantined lines.
 
-    The source delivers whole files (all lines of a landed file arrive in one
-    drop), so each micro-batch applies the batch parser once and writes both
-    outcomes into its own folder (partitioned by ``outcome``), replaced if
-    the batch is replayed after a restart.
+    A file may arrive in parts, in any order: each micro-batch stores its raw
+    lines, then parses every file it touches again from all lines stored so
+    far. Readers take each file's outcome of its last batch. Lines are stored
+    in LINE_BUCKETS parts by file, so a batch reads back only the parts it
+    touches. A batch replayed after a restart rewrites its own folders.
     """
     lines = read_file_stream(spark, source, tables.LANDING_LINES_SCHEMA, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = landing.classify_lines(batch, ["file_path"])
+        bucket = F.pmod(F.xxhash64("file_path"), F.lit(LINE_BUCKETS)).cast("int")
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{sink}/lines", batch_id))
+        stored = spark.read.schema(f"{LINES}, batch long, bucket int").parquet(f"{sink}/lines").where(F.col("batch") <= batch_id)
+        new = stored.where(F.col("batch") == batch_id)
+        touched = [row.bucket for row in new.select("bucket").distinct().collect()]
+        whole = stored.where(F.col("bucket").isin(touched)).join(new.select("file_path").distinct(), "file_path", "left_semi")
+        classified = landing.classify_lines(whole.select("file_path", "line_no", "line").distinct(), ["file_path"])
         parsed = landing.with_outcome(classified, ["file_path"], "file_path")
-        parsed.write.mode("overwrite").partitionBy("outcome").parquet(batch_folder(sink, batch_id))
+        parsed.write.mode("overwrite").partitionBy("outcome").parquet(batch_folder(f"{sink}/parsed", batch_id))
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     run_available(writer)
 
 
 def read_landing_outcome(spark: SparkSession, sink: str, outcome: str = "accepted") -> DataFrame:
-    """Accepted rows (or quarantined lines) of every micro-batch of ``landing_stream_ingest``."""
-    df = spark.read.parquet(sink).where(F.col("outcome") == outcome)
+    """Accepted rows (or quarantined lines) of all files that ``landing_stream_ingest`` has seen."""
+    values = ", ".join(f"{c} double" for c in landing.CSV_COLUMNS)
+    schema = f"file_path string, line_no int, symbol string, trade_date date, {values}, reason string, line string, batch long, outcome string"
+    parsed = spark.read.schema(schema).parquet(f"{sink}/parsed")
+    last = parsed.groupBy("file_path").agg(F.max("batch").alias("batch"))
+    df = parsed.where(F.col("outcome") == outcome).join(last, ["file_path", "batch"], "left_semi")
     if outcome == "accepted":
         return df.select("file_path", "line_no", "symbol", "trade_date", *landing.CSV_COLUMNS.keys())
     return df.select("file_path", "line_no", "reason", "line")
