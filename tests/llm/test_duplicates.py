@@ -53,6 +53,17 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_documents_with_a_common_template_are_found(spark):
+    # Unrelated documents share 72% of their shingles, those of a pair 76%.
+    template, own = " ".join(f"t{i}" for i in range(200)), 38
+    rows = []
+    for i in range(1200):
+        common = [f"c{i % 600}x{k}" for k in range(6)]
+        rows.append((i, " ".join([template, *common, *(f"d{i}x{k}" for k in range(own - len(common)))])))
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 600 for i in range(1200)}
+
+
 def test_one_of_each_group_of_similar_lines_stays(spark):
     line = "the quick brown fox jumps over the lazy dog near the river bank today"
     docs = [
