@@ -84,6 +84,14 @@ def test_lines_with_one_changed_word_are_found(spark):
     assert kept >= set(range(60)) and len(kept) <= 63
 
 
+def test_copies_among_many_lines_with_the_same_frequent_words_are_found(spark):
+    rng, frequent = random.Random(5), " ".join(WORDS[:12])
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) for _ in range(300)]
+    lines = [f"{frequent} {word}" for word in own] + [f"{frequent} {word[:7]}-{word[8:]}" for word in own]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(docs).where("text <> ''").collect()} == set(range(300))
+
+
 def test_passages_with_edits_are_found_and_others_left(spark):
     rng = random.Random(6)
     items = [(i, " ".join(rng.choices(WORDS, k=40))) for i in range(20)] + [(99, None), (98, "short")]
