@@ -60,5 +60,15 @@ def test_shards_are_even_gapless_and_complete(spark):
     assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard.values())
 
 
+def test_overfull_ranges_are_cut_evenly_where_keys_crowd(spark):
+    keys = [(0, float(k)) for k in range(3000)] + [(0, 2.0**50), (1, 2.0**51), (1, 2.0**51 + 1)]
+    found = sharding.subdivided(spark.createDataFrame(keys, "range int, key double"), 100).collect()
+    rows = {}
+    for r in found:
+        rows.setdefault((r.range, r.part), []).append(r.key)
+    assert max(map(len, rows.values())) <= 110 and len(found) == len(keys)
+    assert [k for place in sorted(rows) for k in sorted(rows[place])] == [k for _, k in keys]
+
+
 def test_sharding_an_empty_table(spark):
     assert sharding.shard_by_size(spark.createDataFrame([], "doc_id long, text string")).count() == 0

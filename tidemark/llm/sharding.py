@@ -24,6 +24,19 @@ SAMPLE_PER_RANGE = 16
 _TIES = 1 << 20
 
 
+def subdivided(ranged: DataFrame, most: int) -> DataFrame:
+    """``ranged(range, key, ...)`` with ``part``: ranges of more than ``most`` rows are cut at quantiles of their own keys.
+
+    Parts follow the order of keys and hold about ``most`` rows at most, however unevenly the keys lie.
+    """
+    fullest = ranged.groupBy("range").count().agg(F.max("count")).first()[0] or 0
+    parts = max(2, -(-fullest // most))
+    quantiles = F.percentile_approx("key", [i / parts for i in range(1, parts)], max(10_000, 20 * parts))
+    cuts = ranged.groupBy("range").agg(F.when(F.count("*") > most, quantiles).otherwise(F.array().cast("array<double>")).alias("cuts"))
+    part = F.size(F.filter("cuts", lambda cut: cut < F.col("key"))).alias("part")
+    return ranged.join(cuts, "range").select(*ranged.columns, part)
+
+
 def shard_by_size(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Put every row of ``docs(doc_id, text)`` into one of ``shards`` shards of nearly equal size.
 
@@ -52,11 +65,7 @@ def shard_by_size(docs: DataFrame, shards: int = 24) -> DataFrame:
     splits = [-1.0, *cuts, float(_TIES << 32)]
     ranged = Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(slim)
 
-    # Subdivide overfull ranges into equal parts of their span of keys.
-    low, high = F.min("key").alias("low"), F.max("key").alias("high")
-    spans = ranged.groupBy("range").agg(low, high, F.ceil(F.count("*") / F.lit(RANGE_ROWS)).alias("parts"))
-    part = F.floor((F.col("key") - F.col("low")) * F.col("parts") / (F.col("high") - F.col("low") + 1)).alias("part")
-    divided = ranged.join(spans, "range").select("doc_id", "size", "text_crc32", "key", "range", part)
+    divided = subdivided(ranged, RANGE_ROWS)
 
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     held = divided.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
