@@ -82,7 +82,9 @@ def by_tiles(queries: DataFrame, rows: DataFrame, compare: Callable[[pa.Table, p
 
     def dealt(table: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other)
-        return table.select("*", F.size("vector").alias("length"), F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).alias(own), every)
+        # Both sides' keys need one type: a long and an int of the same value go to different tasks.
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(own_parts)).cast("int").alias(own)
+        return table.select("*", F.size("vector").alias("length"), part, every)
 
     groups, blocks = (max(1, -(-t.count() // most)) for t, most in ((queries, TILE_QUERIES), (rows, TILE_ROWS)))
     keys = ["length", "group", "block"]
