@@ -2,12 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import multiset
+from tidemark.functions.columns import VALUE_COLUMNS
 from tidemark.operators import deliveries
-from tidemark.plans import history
-from tidemark.sources import tables
+from tidemark.plans import history, prices, upkeep
+from tidemark.plans.feature_diff import feature_diff
+from tidemark.sources import commits, tables
+from tidemark.streaming import features
 
 
 def price_rows(spark, rows):
@@ -45,25 +49,24 @@ def test_latest_delivery_wins_and_copies_collapse(spark):
     ]
 
 
+BAR_KEYS = ["source_file", "symbol", "trade_date", *VALUE_COLUMNS, "delivery_id", "line_no", "delivered_at"]
+
+
+def stored_lines(spark, store):
+    return commits.read(spark, f"{store}/lines", upkeep.LINE_SCHEMA).count()
+
+
 def test_merges_are_idempotent_and_order_free(spark, scratch, sf_small):
     rows = tables.price_rows(spark, sf_small)
     want = multiset(deliveries.current_bars(rows).collect())
     parts = [rows.where(F.pmod(F.col("delivery_id"), F.lit(3)) == k) for k in range(3)]
-
-    store_a = f"{scratch}/a"
-    for p in parts:
-        history.merge_bars(spark, store_a, p)
-    history.merge_bars(spark, store_a, parts[1])  # merging again changes nothing
-
-    store_b = f"{scratch}/b"
-    for p in reversed(parts):
-        history.merge_bars(spark, store_b, p)
-
-    cols = [c for c in history.BAR_STATE_SCHEMA.fieldNames() if c not in ("delivery_time", "bucket")]
-    got_a = multiset(history.read_bars(spark, store_a).select(*cols).collect())
-    got_b = multiset(history.read_bars(spark, store_b).select(*cols).collect())
-    assert got_a == want
-    assert got_b == want
+    for store, order in ((f"{scratch}/a", parts), (f"{scratch}/b", parts[::-1])):
+        for p in order:
+            upkeep.merge_deliveries(spark, store, p)
+        assert multiset(upkeep.read_bars(spark, store).select(*BAR_KEYS).collect()) == want
+    count = stored_lines(spark, store)
+    upkeep.merge_deliveries(spark, store, parts[1])
+    assert stored_lines(spark, store) == count == rows.select("delivery_id", "line_no").distinct().count()
 
 
 def test_delivery_split_across_merges_keeps_its_time(spark, scratch):
@@ -76,8 +79,8 @@ def test_delivery_split_across_merges_keeps_its_time(spark, scratch):
         for k, order in enumerate((([first], other, [late_part]), ([late_part], other, [first]))):
             store = f"{scratch}/s{i}{k}"
             for chunk in order:
-                history.merge_bars(spark, store, price_rows(spark, chunk))
-            got = {r.trade_date: r.delivery_id for r in history.read_bars(spark, store).collect()}
+                upkeep.merge_deliveries(spark, store, price_rows(spark, chunk))
+            got = {r.trade_date: r.delivery_id for r in upkeep.read_bars(spark, store).collect()}
             # Delivery 1 is timed by its first line (T0), before delivery 2: 2 wins 2026-01-03.
             assert got == {"2026-01-02": winner, "2026-01-03": 2}
 
@@ -88,9 +91,57 @@ def test_restatement_without_open_price_removes_the_feature_row(spark, scratch,
     given = line("stocks/X.csv", 1, 2, "2026-01-02", 10.0, T0)
     restated = ("stocks/X.csv", 2, 2, "2026-01-02", None, 2.0, 0.5, 10.0, 10.0, 100.0, T0 + dt.timedelta(days=1))
     for row, left in ((given, 1), (restated, 0)):
-        touched = history.merge_bars(spark, f"{scratch}/bars", price_rows(spark, [row]))
-        history.refresh_features(spark, f"{scratch}/bars", f"{scratch}/features", meta, touched)
-        assert history.read_features(spark, f"{scratch}/features").count() == left
+        upkeep.update_features(spark, scratch, meta, upkeep.merge_deliveries(spark, scratch, price_rows(spark, [row])))
+        assert upkeep.read_features(spark, scratch).count() == left
+    assert [(r.update, r.change) for r in upkeep.changes(spark, scratch).orderBy("update").collect()] == [(1, "added"), (2, "removed")]
+
+
+def _series(file, delivery, days, at):
+    start = dt.date(2025, 1, 1)
+    return [line(file, delivery, i + 2, str(start + dt.timedelta(days=i)), 10.0 + i, at, volume=100.0 + i) for i in days]
+
+
+def test_one_restated_line_rewrites_its_window_only(spark, scratch, sf_small):
+    # Made-up series of 100 days for two symbols; one day of the first is restated.
+    meta = tables.symbol_meta(spark, sf_small)
+    first = price_rows(spark, [*_series("stocks/X.csv", 1, range(100), T0), *_series("stocks/Y.csv", 2, range(100), T0)])
+    again = price_rows(spark, [line("stocks/X.csv", 3, 2, "2025-02-10", 99.0, T0 + dt.timedelta(days=1), volume=7.0)])
+    for rows in (first, again):
+        upkeep.update_features(spark, scratch, meta, upkeep.merge_deliveries(spark, scratch, rows))
+    changed = [r for r in upkeep.changes(spark, scratch).collect() if r.update == 2]
+    day = dt.date(2025, 2, 10)
+    assert {(r.symbol, r.trade_date, r.change) for r in changed} == {("X", day + dt.timedelta(days=i), "changed") for i in range(30)}
+    written = spark.read.parquet(f"{scratch}/features/v=0000000002")
+    assert written.count() == 30
+    want = multiset(prices.features(first.unionByName(again), meta).collect())
+    assert multiset(upkeep.read_features(spark, scratch).collect()) == want
+    upkeep.compact(spark, scratch)
+    assert multiset(upkeep.read_features(spark, scratch).collect()) == want
+    assert upkeep.changes(spark, scratch).count() == 0
+
+
+def test_an_update_cut_short_leaves_the_old_tables(spark, scratch, sf_small, monkeypatch):
+    meta = tables.symbol_meta(spark, sf_small)
+    first = price_rows(spark, _series("stocks/X.csv", 1, range(40), T0))
+    again = price_rows(spark, _series("stocks/X.csv", 2, range(35, 45), T0 + dt.timedelta(days=1)))
+    upkeep.update_features(spark, scratch, meta, upkeep.merge_deliveries(spark, scratch, first))
+    before = multiset(upkeep.read_features(spark, scratch).collect()), stored_lines(spark, scratch)
+
+    # Files without the success marker are what a stopped write leaves.
+    price_rows(spark, []).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/lines/v=0000000002")
+    assert (multiset(upkeep.read_features(spark, scratch).collect()), stored_lines(spark, scratch)) == before
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    number = upkeep.merge_deliveries(spark, scratch, again, number=2)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(upkeep, "feature_diff", stop)
+        upkeep.update_features(spark, scratch, meta, number)
+    assert multiset(upkeep.read_features(spark, scratch).collect()) == before[0]
+    upkeep.merge_deliveries(spark, scratch, again, number=2)
+    upkeep.update_features(spark, scratch, meta, number)
+    assert multiset(upkeep.read_features(spark, scratch).collect()) == multiset(prices.features(first.unionByName(again), meta).collect())
 
 
 def test_feature_diff_kinds(spark):
@@ -109,20 +160,44 @@ def test_feature_diff_kinds(spark):
          ("C", "n", d, 1.0, 1.0, 1.0, 1.0, 1.0, 2.0, 5.0, 1.0), ("D", "n", d, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, None, None)],
         schema,
     )
-    got = {r.symbol: (r.rows_before, r.rows_after, r.change) for r in history.feature_diff(before, after).collect()}
+    got = {r.symbol: (r.rows_before, r.rows_after, r.change) for r in feature_diff(before, after).collect()}
     assert got == {"B": (1, 0, "removed"), "C": (1, 1, "changed"), "D": (0, 1, "added")}
 
 
 def test_incremental_features_match_full_build_after_every_batch(spark, scratch, odd_dir):
-    from tidemark.plans import prices
-
     rows = tables.price_rows(spark, odd_dir)
     meta = tables.symbol_meta(spark, odd_dir)
     timed = history.delivery_batches(spark, rows, 3, f"{scratch}/batches")
-    bar_store, feature_store = f"{scratch}/bars", f"{scratch}/features"
     for b in range(3):
-        touched = history.merge_bars(spark, bar_store, timed.where(F.col("batch") == b).drop("batch"))
-        history.refresh_features(spark, bar_store, feature_store, meta, touched)
+        number = upkeep.merge_deliveries(spark, scratch, timed.where(F.col("batch") == b).drop("batch"))
+        upkeep.update_features(spark, scratch, meta, number)
         seen = timed.where(F.col("batch") <= b).select(*tables.PRICE_ROWS_SCHEMA.fieldNames())
         want = prices.features(seen, meta)
-        assert multiset(history.read_features(spark, feature_store).collect()) == multiset(want.collect())
+        assert multiset(upkeep.read_features(spark, scratch).collect()) == multiset(want.collect())
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_feed_changes_equal_full_builds(spark, request, scratch, which):
+    data_dir = request.getfixturevalue(which)
+    feed, meta = tables.price_feed(spark, data_dir), tables.symbol_meta(spark, data_dir)
+    store = f"{scratch}/store"
+    for n in range(1, 7):
+        feed.where(F.col("batch_no") == n).coalesce(1).write.parquet(f"{scratch}/drop/arrival-{n}")
+        if n % 2 == 0:  # the stream stops after every second batch and starts again from its checkpoint
+            features.price_feed_stream(spark, f"{scratch}/drop/arrival-*/*.parquet", meta, store, f"{scratch}/checkpoint")
+    got = features.feed_changes(spark, store).collect()
+    before = spark.createDataFrame([], prices.FEATURE_SCHEMA)
+    for n in range(1, 7):
+        lines = feed.where(F.col("batch_no") <= n).drop("batch_no").distinct()
+        prices.features(lines, meta).write.parquet(f"{scratch}/full/{n}")
+        after = spark.read.schema(prices.FEATURE_SCHEMA).parquet(f"{scratch}/full/{n}")
+        last = {}
+        for r in after.collect():
+            key = tuple((x is not None, x) for x in (r[c] for c in [*prices.FEATURE_ORDER, "vol_moving_avg", "adj_close_rolling_med"]))
+            last[r.symbol, r.trade_date] = max(last.get((r.symbol, r.trade_date), (key, r)), (key, r), key=lambda x: x[0])
+        want = []
+        for r in feature_diff(before, after).collect():
+            row = last.get((r.symbol, r.trade_date), (None, None))[1]
+            want.append((n, *(r[c] for c in ("symbol", "trade_date", "rows_before", "rows_after", "change")), *((row.vol_moving_avg, row.adj_close_rolling_med) if row else (None, None))))
+        assert multiset(r for r in got if r.batch_no == n) == multiset(want)
+        before = after

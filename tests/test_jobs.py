@@ -2,15 +2,17 @@
 
 import datetime as dt
 import math
+import os
+import shutil
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same, duck, multiset
-from tidemark.operators import deliveries
-from tidemark.plans import audits, files, history, ingest, model, pipeline, prices, requests
-from tidemark.sources import csv_io, storage, tables
+from tidemark.operators import cleaning, deliveries, lookup
+from tidemark.plans import audits, files, history, ingest, model, pipeline, prices, requests, upkeep
+from tidemark.sources import commits, csv_io, storage, tables
 
 
 def test_volume_quantiles_within_rank_error(spark, odd_dir):
@@ -98,9 +100,23 @@ def test_end_to_end_rerun_gives_same_outputs(spark, sf_small, scratch):
     assert multiset(spark.read.parquet(f"{scratch}/pipeline2/raw").collect()) == raw_before
 
 
+def test_new_requests_keep_the_model_and_new_prices_renew_it(spark, sf_small, scratch):
+    for name in ("price_rows", "symbol_meta", "score_requests"):
+        os.makedirs(f"{scratch}/{name}.parquet")
+        shutil.copy(f"{sf_small}/{name}.parquet", f"{scratch}/{name}.parquet/part-0.parquet")
+    once = requests.score_requests(spark, scratch).count()
+    stored = storage.list_files(spark, model.model_path(spark, scratch))
+    shutil.copy(f"{sf_small}/score_requests.parquet", f"{scratch}/score_requests.parquet/part-1.parquet")
+    assert requests.score_requests(spark, scratch).count() == 2 * once
+    assert storage.list_files(spark, model.model_path(spark, scratch)) == stored
+    path = prices.feature_table_path(spark, scratch), model.model_path(spark, scratch)
+    shutil.copy(f"{sf_small}/price_rows.parquet", f"{scratch}/price_rows.parquet/part-1.parquet")
+    assert not {prices.feature_table_path(spark, scratch), model.model_path(spark, scratch)} & {*path}
+
+
 def test_partition_by_key_reads_one_symbol(spark, odd_dir):
     stored = prices.partition_by_key(spark, odd_dir)
-    path = storage.work_dir(spark, odd_dir, "prices_by_symbol")
+    path = storage.work_dir(spark, odd_dir, "prices_by_symbol", inputs=tables.PRICE_INPUTS)
     clean = prices.clean_prices(spark, odd_dir)
     for symbol in ["NA", "H1VJU#", "C3PUJ"]:
         one = prices.read_symbol_partitions(spark, path, symbol)
@@ -131,15 +147,31 @@ def _is_number(text):
         return False
 
 
-def test_landing_merge_is_idempotent(spark, sf_small):
-    merged = history.landing_merge_bars(spark, sf_small)
-    path = storage.work_dir(spark, sf_small, "merged_bars")
-    v1 = multiset(spark.read.parquet(storage.version_path(path, 1)).drop("landing_key").collect())
-    v2 = multiset(spark.read.parquet(storage.version_path(path, 2)).drop("landing_key").collect())
-    assert v1 == v2
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_landing_merge_and_refresh_change_nothing_when_repeated(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    merged = history.landing_merge_bars(spark, data_dir)
     landed = merged.where("origin = 'landing'").select("source_file", "trade_date").distinct()
-    stale = merged.where("origin = 'delivery'").join(landed, ["source_file", "trade_date"])
-    assert stale.count() == 0
+    assert merged.where("origin = 'delivery'").join(landed, ["source_file", "trade_date"]).count() == 0
+
+    first = history.daily_refresh(spark, data_dir).collect()
+    store = history.maintained_store(spark, data_dir)
+    state = [commits.read(spark, f"{store}/{t}", s).count() for t, s in (("lines", upkeep.LINE_SCHEMA), ("features", upkeep.CHANGE_SCHEMA))]
+    assert multiset(history.daily_refresh(spark, data_dir).collect()) == multiset(first)
+    assert multiset(history.landing_merge_bars(spark, data_dir).collect()) == multiset(merged.collect())
+    assert state == [commits.read(spark, f"{store}/{t}", s).count() for t, s in (("lines", upkeep.LINE_SCHEMA), ("features", upkeep.CHANGE_SCHEMA))]
+
+    # The same from scratch: names, cleaning and features over all merged bars.
+    raw = lookup.attach_names(deliveries.finite_values(merged), tables.symbol_meta(spark, data_dir))
+    whole = prices.add_features(cleaning.clean(raw, sort=False))
+    assert multiset(upkeep.read_features(spark, store).collect()) == multiset(whole.collect())
+    accepted = Counter(r.symbol for r in ingest.landing_csv_ingest(spark, data_dir).collect())
+    latest = {r.symbol: r for r in model.latest_features(whole).collect() if r.symbol in accepted}
+    assert {r.symbol for r in first} == set(latest) and first
+    for r in first:
+        want = latest[r.symbol]
+        assert (r.security_name, r.trade_date, r.landed_rows) == (want.security_name, want.trade_date, accepted[r.symbol])
+        assert r.vol_moving_avg == pytest.approx(want.vol_moving_avg) and r.prediction > 0
 
 
 def test_csv_folder_scan_reads_export(spark, sf_small):

@@ -1,11 +1,12 @@
 """Forest presets, metrics, storage and scoring on a step function the forest can learn exactly."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.plans import model, requests
+from tidemark.plans import backtest, drift, model, requests
 from tidemark.sources import csv_io
 
 
@@ -126,3 +127,35 @@ def test_literal_pairs_and_probes(spark, steps, scratch):
     back = csv_io.read_exact_csv(spark, out, scored.schema)
     assert back.columns == ["request_id", "received_at", "vol_moving_avg", "adj_close_rolling_med", "status", "vol_prediction"]
     assert back.count() == 200 and sorted(back.collect(), key=str) == sorted(scored.collect(), key=str)
+
+
+def test_next_day_labels(spark):
+    # A made-up symbol with a repeated date and a gap, and one with a single day.
+    rows = [("A", dt.date(2020, 1, 1), 1.0, 1.0, 5.0), ("A", dt.date(2020, 1, 3), 2.0, 1.0, 10.0), ("A", dt.date(2020, 1, 3), 3.0, 1.0, 20.0),
+            ("A", dt.date(2020, 1, 4), 4.0, None, None), ("A", dt.date(2020, 1, 5), 5.0, 1.0, 7.0), ("B", dt.date(2020, 1, 1), 1.0, 1.0, 5.0)]
+    table = spark.createDataFrame(rows, "symbol string, trade_date date, vol_moving_avg double, adj_close_rolling_med double, volume double")
+    got = backtest.next_day_examples(table).select("vol_moving_avg", "target_date", "volume").collect()
+    assert [tuple(r) for r in got] == [(1.0, dt.date(2020, 1, 3), 15.0)]
+    assert backtest.backtest(backtest.next_day_examples(table)).count() == 0  # nothing earlier to learn from
+
+
+def test_drift_against_brute_force(spark, scratch):
+    draw = random.Random(4)
+    at = [dt.datetime(2026, m, 3) for m in (1, 2, 3)]
+    asked = [(at[draw.randrange(3)], "ok", float(draw.randrange(-3, 25)), draw.random()) for _ in range(400)] + [(at[0], "negative", None, None)]
+    known = [(float(draw.randrange(20)), 2.0) for _ in range(300)]
+    checked = spark.createDataFrame(asked, "received_at timestamp, status string, vol_moving_avg_value double, adj_close_value double")
+    training = spark.createDataFrame(known, "vol_moving_avg double, adj_close_rolling_med double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several ranges
+    found = drift.monthly_drift(checked, training, f"{scratch}/counts").collect()
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found) == 6
+    for r in found:
+        side = r.input == "adj_close_rolling_med"
+        mine = [(x[3] if side else x[2]) for x in asked if x[1] == "ok" and x[0].date().replace(day=1) == r.month]
+        learned = [k[side] for k in known]
+        gaps = [abs(sum(v <= x for v in mine) / len(mine) - sum(v <= x for v in learned) / len(learned)) for x in {*mine, *learned}]
+        assert r.requests == len(mine) and r.distance == pytest.approx(max(gaps))
+        assert r.out_of_range == sum(not min(learned) <= v <= max(learned) for v in mine)
+    empty = drift.monthly_drift(checked, training.limit(0), f"{scratch}/none").collect()
+    assert len(empty) == 6 and {(r.out_of_range, r.distance) for r in empty} == {(None, None)}

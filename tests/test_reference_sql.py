@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck, multiset
-from tidemark.plans import audits, files, history, ingest, model, prices, requests
+from tidemark.plans import audits, backtest, drift, files, history, ingest, model, prices, requests
 
 
 CASES = [
@@ -24,6 +24,7 @@ CASES = [
     (requests.request_validation, requests.REQUEST_STATUS_SQL),
     (requests.request_status_counts, requests.REQUEST_STATUS_COUNTS_SQL),
     (requests.requests_dedupe, requests.REQUESTS_DEDUPE_SQL),
+    (drift.request_drift, drift.REQUEST_DRIFT_SQL),
     (ingest.landing_csv_ingest, ingest.LANDING_ACCEPTED_SQL),
     (ingest.landing_quarantine_report, ingest.LANDING_QUARANTINE_REPORT_SQL),
     (history.landing_merge_bars, history.LANDING_MERGE_BARS_SQL),
@@ -68,3 +69,13 @@ def test_incremental_features_equal_full_build(spark, sf_small):
     assert multiset(full.collect()) == multiset(inc.collect())
 
 
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_backtest_counts_and_naive_error(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    tested = backtest.next_day_backtest(spark, data_dir)
+    rows = tested.collect()
+    got = spark.createDataFrame(rows, tested.schema).select("test_year", "train_rows", "test_rows", "naive_mae")
+    assert assert_same(got, duck(data_dir), backtest.NEXT_DAY_COUNTS_SQL) > 0
+    assert all(0 < r.mae**2 <= r.mse * (1 + 1e-9) for r in rows)

@@ -15,14 +15,14 @@ from tidemark.sources import csv_io, landing, storage, tables
 
 def lookup_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the symbol lookup as CSV with a header and read it back with declared types."""
-    path = storage.work_dir(spark, data_dir, "symbol_meta_csv")
+    path = storage.work_dir(spark, data_dir, "symbol_meta_csv", inputs=["symbol_meta"])
     csv_io.write_exact_csv(tables.symbol_meta(spark, data_dir), path)
     return csv_io.read_exact_csv(spark, path, tables.SYMBOL_META_SCHEMA)
 
 
 def export_root(spark: SparkSession, data_dir: str) -> str:
     """A new folder per export: earlier exports stay as they are."""
-    return storage.work_dir(spark, data_dir, "price_files", uuid.uuid4().hex[:12])
+    return storage.work_dir(spark, data_dir, "price_files", uuid.uuid4().hex[:12], inputs=["price_rows"])
 
 
 def export_bars(spark: SparkSession, data_dir: str) -> str:

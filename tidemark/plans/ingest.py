@@ -19,7 +19,7 @@ def landing_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse landed CSV lines once; store accepted rows and the quarantine side by side
     (one table partitioned by outcome); return the accepted rows."""
     classified = landing.classify_lines(tables.landing_lines(spark, data_dir), ["file_path"])
-    path = storage.work_dir(spark, data_dir, "landing", "parsed")
+    path = storage.work_dir(spark, data_dir, "landing", "parsed", inputs=["landing_lines"])
     parsed = landing.with_outcome(classified, ["file_path"], "file_path")
     storage.write_parquet(parsed, path, partition_by=["outcome"])
     stored = storage.read_parquet(spark, path, parsed.schema)
@@ -45,7 +45,7 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_chunks_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """Decompressed member text of the zip drops, written once (one Python pass per archive)."""
-    path = storage.work_dir(spark, data_dir, "archive_chunks")
+    path = storage.work_dir(spark, data_dir, "archive_chunks", inputs=["archive_files"])
     if rebuild or not storage.is_complete(spark, path):
         storage.write_parquet(archives.member_chunks(tables.archive_files(spark, data_dir)), path)
     return storage.read_parquet(spark, path, archives.MEMBER_CHUNK_SCHEMA)
@@ -62,7 +62,7 @@ def archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["archive_path", "member"]
     classified = landing.classify_lines(lines, keys)
     quarantine = landing.quarantined_lines(classified, keys)
-    storage.write_parquet(quarantine, storage.work_dir(spark, data_dir, "archive_quarantine"))
+    storage.write_parquet(quarantine, storage.work_dir(spark, data_dir, "archive_quarantine", inputs=["archive_files"]))
     return landing.accepted_rows(classified, keys, "member")
 
 
@@ -88,9 +88,9 @@ def archive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table straight from zip drops and the lookup, by way of a stored raw table."""
     bars = deliveries.finite_values(latest_archive_bars(archive_bars(spark, data_dir), tables.archive_files(spark, data_dir)))
     named = lookup.attach_names(bars.withColumn("trade_date", F.col("trade_date").cast("string")), tables.symbol_meta(spark, data_dir))
-    raw_path = storage.work_dir(spark, data_dir, "archive_raw_prices")
+    raw_path = storage.work_dir(spark, data_dir, "archive_raw_prices", inputs=["archive_files", "symbol_meta"])
     raw = prices.ensure_table(spark, raw_path, lambda: named.select(*PRICE_COLUMNS), prices.RAW_SCHEMA, rebuild=True)
-    path = storage.work_dir(spark, data_dir, "archive_features")
+    path = storage.work_dir(spark, data_dir, "archive_features", inputs=["archive_files", "symbol_meta"])
     prices.write_feature_table(prices.add_features(cleaning.clean(raw, sort=False), sorted_output=True), path)
     return storage.read_parquet(spark, path, prices.FEATURE_SCHEMA)
 

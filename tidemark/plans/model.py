@@ -24,7 +24,7 @@ from tidemark.functions.columns import FEATURE_COLUMNS
 from tidemark.functions.split import is_test_row
 from tidemark.operators.cleaning import drop_incomplete_rows
 from tidemark.plans import prices
-from tidemark.sources import storage
+from tidemark.sources import storage, tables
 
 LABEL = "volume"
 
@@ -138,10 +138,10 @@ def latest_features(feature_rows: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ stored model
 
 def model_path(spark: SparkSession, data_dir: str, preset: str = MAIN_PRESET) -> str:
-    return storage.work_dir(spark, data_dir, "models", preset)
+    return storage.work_dir(spark, data_dir, "models", preset, inputs=tables.PRICE_INPUTS)
 
 def metrics_path(spark: SparkSession, data_dir: str, preset: str = MAIN_PRESET) -> str:
-    return storage.work_dir(spark, data_dir, "metrics", preset)
+    return storage.work_dir(spark, data_dir, "metrics", preset, inputs=tables.PRICE_INPUTS)
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Store a fitted model, replacing an earlier one."""
@@ -203,7 +203,7 @@ def compare_forest_presets(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_split_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main forest evaluated on a seeded row-random 80/20 split instead of the hash split."""
     rows = random_split(prices.feature_table(spark, data_dir))
-    path = storage.work_dir(spark, data_dir, "random_split_rows")
+    path = storage.work_dir(spark, data_dir, "random_split_rows", inputs=tables.PRICE_INPUTS)
     storage.write_parquet(rows, path)  # fixes the random draw for fit and evaluation
     rows = spark.read.parquet(path)
     return evaluate(fit(rows), rows)
@@ -231,7 +231,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     both predictions side by side."""
     rows = split_rows_of(spark, data_dir)
     model = fit(rows, MAIN_PRESET)
-    path = storage.work_dir(spark, data_dir, "models", "roundtrip")
+    path = storage.work_dir(spark, data_dir, "models", "roundtrip", inputs=tables.PRICE_INPUTS)
     save_model(model, path)
     reloaded = load_model(path)
     test = rows.where(F.col("is_test"))
@@ -248,7 +248,7 @@ def score_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("vol_moving_avg").isNotNull() & F.col("adj_close_rolling_med").isNotNull()
     )
     scored = predict(model, rows).select("symbol", "trade_date", *FEATURE_COLUMNS, LABEL, "prediction")
-    path = storage.work_dir(spark, data_dir, "scored_features")
+    path = storage.work_dir(spark, data_dir, "scored_features", inputs=tables.PRICE_INPUTS)
     storage.write_parquet(scored, path)
     return spark.read.parquet(path)
 

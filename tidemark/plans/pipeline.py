@@ -42,4 +42,4 @@ def run_pipeline(spark: SparkSession, data_dir: str, out: str, resume: bool = Tr
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price deliveries and lookup to stored raw table, feature table, model and metrics."""
-    return run_pipeline(spark, data_dir, storage.work_dir(spark, data_dir, "pipeline"))
+    return run_pipeline(spark, data_dir, storage.work_dir(spark, data_dir, "pipeline", inputs=tables.PRICE_INPUTS))

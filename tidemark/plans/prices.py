@@ -99,11 +99,11 @@ def ensure_table(
 
 
 def raw_table_path(spark: SparkSession, data_dir: str) -> str:
-    return storage.work_dir(spark, data_dir, "raw_prices")
+    return storage.work_dir(spark, data_dir, "raw_prices", inputs=tables.PRICE_INPUTS)
 
 
 def feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    return storage.work_dir(spark, data_dir, "features")
+    return storage.work_dir(spark, data_dir, "features", inputs=tables.PRICE_INPUTS)
 
 
 def raw_table(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
@@ -152,7 +152,7 @@ def clean_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol counts of rows dropped for a missing open price; the rows are stored aside."""
     rejects = cleaning.rejected_rows(raw_table(spark, data_dir))
-    path = storage.work_dir(spark, data_dir, "clean_rejects")
+    path = storage.work_dir(spark, data_dir, "clean_rejects", inputs=tables.PRICE_INPUTS)
     storage.write_parquet(rejects, path)
     return cleaning.reject_counts(storage.read_parquet(spark, path, RAW_SCHEMA))
 
@@ -175,7 +175,7 @@ def partition_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     Range partitioning on (symbol, date) before the write keeps about one file
     per symbol while a hot symbol is still written by several tasks.
     """
-    path = storage.work_dir(spark, data_dir, "prices_by_symbol")
+    path = storage.work_dir(spark, data_dir, "prices_by_symbol", inputs=tables.PRICE_INPUTS)
     clean_rows = cleaning.clean(raw_table(spark, data_dir), sort=False)
     laid_out = clean_rows.repartitionByRange("symbol", "trade_date")
     storage.write_parquet(laid_out, path, partition_by=["symbol"])

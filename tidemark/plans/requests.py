@@ -104,7 +104,7 @@ def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_requests_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every request with its inputs, status and prediction as CSV, and read the rows back."""
     scored = score_with_inputs(tables.score_requests(spark, data_dir), volume_model.stored_model(spark, data_dir))
-    path = storage.work_dir(spark, data_dir, "scored_requests_csv")
+    path = storage.work_dir(spark, data_dir, "scored_requests_csv", inputs=[*tables.PRICE_INPUTS, "score_requests"])
     csv_io.write_exact_csv(scored, path)
     return csv_io.read_exact_csv(spark, path, scored.schema)
 

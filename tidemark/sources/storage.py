@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -33,30 +34,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 # Layout version of stored outputs; a change in what a stored table holds
 # bumps it, so outputs written by an older layout are never read back.
-STORE_LAYOUT = "v2"
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A digest of all files under ``data_dir`` at any depth (paths, sizes, modification times)."""
-    fs, hpath = _jvm_path(spark, data_dir)
-    if not fs.exists(hpath):
-        return "missing"
-    files, entries = fs.listFiles(hpath, True), []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+STORE_LAYOUT = "v3"
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, inputs: Sequence[str] | None = None) -> str:
+    """A digest of the files (paths, sizes, modification times) of the tables ``inputs``, or of all files under ``data_dir``."""
+    entries = []
+    for path in [data_dir] if inputs is None else [f"{data_dir.rstrip('/')}/{name}.parquet" for name in inputs]:
+        fs, hpath = _jvm_path(spark, path)
+        files = fs.listFiles(hpath, True) if fs.exists(hpath) else None
+        while files is not None and files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
 
 
-def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for outputs derived from ``data_dir``.
+def work_dir(spark: SparkSession, data_dir: str, *parts: str, inputs: Sequence[str] | None = None) -> str:
+    """A folder for outputs derived from the tables ``inputs`` of ``data_dir`` (by default from any of its files).
 
-    Kept apart per input folder and per state of its files: when an input
-    file changes, later jobs get a new folder instead of outputs built from
-    the old input.
+    Kept apart per input folder and per state of those tables: when one of them
+    changes, later jobs get a new folder instead of outputs built from the old
+    input. Other tables may change without any effect.
     """
     norm = os.path.normpath(data_dir)
-    digest = hashlib.sha1((norm + "|" + input_fingerprint(spark, data_dir)).encode()).hexdigest()[:12]
+    digest = hashlib.sha1((norm + "|" + input_fingerprint(spark, data_dir, inputs)).encode()).hexdigest()[:12]
     tag = os.path.basename(norm) + "-" + digest
     return "/".join([checkpoint_root(spark), "tidemark", STORE_LAYOUT, tag, *parts])
 

@@ -63,15 +63,23 @@ SCORE_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+# Price lines as fed in numbered batches.
+PRICE_FEED_SCHEMA = T.StructType([T.StructField("batch_no", T.IntegerType()), *PRICE_ROWS_SCHEMA.fields])
+
 SCHEMAS = {
     "price_rows": PRICE_ROWS_SCHEMA,
     "symbol_meta": SYMBOL_META_SCHEMA,
     "landing_lines": LANDING_LINES_SCHEMA,
     "archive_files": ARCHIVE_FILES_SCHEMA,
     "score_requests": SCORE_REQUESTS_SCHEMA,
+    "price_feed": PRICE_FEED_SCHEMA,
 }
 
 
+#: The tables from which raw prices, features and models are built.
+PRICE_INPUTS = ("price_rows", "symbol_meta")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -99,3 +107,7 @@ def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
+
+
+def price_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "price_feed")
