@@ -117,3 +117,73 @@ def test_passages_with_edits_are_found_and_others_left(spark):
         passage = dict(rows)[r.doc_id][r.start : r.end].lower()
         assert r.edits <= 5 and passage[20:40] in dict(rows)[r.doc_id].lower() and abs(len(passage) - len(items[r.item_id][1])) <= 6
     assert decontamination.find_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def _typos(rng, words, count):
+    """``words`` with one letter changed in ``count`` of them."""
+    words = list(words)
+    for i in rng.sample(range(len(words)), count):
+        at = rng.randrange(len(words[i]))
+        words[i] = words[i][:at] + rng.choice("bcdfgklmptz") + words[i][at + 1 :]
+    return words
+
+
+def test_lines_with_many_changed_words_are_found(spark):
+    rng = random.Random(8)
+    counts, docs = (1, 2, 3, 4, 6, 10), []
+    vocabulary = ["".join(rng.choices("aeinorst", weights=(4, 9, 5, 5, 5, 4, 5, 6), k=rng.randint(2, 10))) for _ in range(2000)]
+    for count in counts:
+        for _ in range(100):
+            line = rng.choices(vocabulary, k=30)
+            docs += [" ".join(line), " ".join(_typos(rng, line, count))]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    gone = {r.doc_id for r in line_dedup.drop_repeated_lines(table).where("dropped_lines = 1").collect()}
+    assert all(i % 2 for i in gone)
+    found = {count: sum(i // 200 == k for i in gone) for k, count in enumerate(counts)}
+    assert min(found.values()) >= 90, found
+
+
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        diagonal, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (x != y))
+    return row[-1]
+
+
+def test_repeated_lines_equal_brute_force(spark):
+    # Made-up lines in three scripts, with copies that were changed by up to a tenth, or more.
+    rng, docs, lines = random.Random(2), [], []
+    letters = {"latin": "etaoinshr dlu  ", "digits": "0123456789 |", "hanzi": "".join(chr(c) for c in range(0x4E00, 0x9000, 97))}
+    for kind in letters.values():
+        for _ in range(12):
+            line = "".join(rng.choices(kind, k=rng.randint(40, 90))).strip()
+            lines.append(line)
+            for edits in (0, 1, 3, 12):
+                copy = list(line)
+                for at in rng.sample(range(len(copy)), edits):
+                    copy[at] = rng.choice(kind.strip())
+                lines.append("".join(copy))
+    rng.shuffle(lines)
+    docs = ["\n".join(lines[i : i + 4]) for i in range(0, len(lines), 4)]
+    forms = [line.lower().strip() for line in lines]
+    group = list(range(len(lines)))
+    for i, a in enumerate(forms):
+        for j in range(i):
+            if group[i] != group[j] and _distance(a, forms[j]) <= int(max(len(a), len(forms[j])) * 0.1):
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    want = ["\n".join(lines[k] for k in range(i, min(i + 4, len(lines))) if group[k] == k) for i in range(0, len(lines), 4)]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).orderBy("doc_id").collect()
+    agree = sum(a == r.text for a, r in zip(want, found, strict=True))
+    assert agree >= 0.95 * len(want)
+
+
+def test_blank_lines_and_clashing_columns(spark):
+    docs = [(1, "one line of text\n\r\n\t\nend", "a", 1, "b"), (2, "one line of text\r\n\r\n\t\nmore", "c", 2, "d"), (None, "one line of text", "e", 3, "f")]
+    table = spark.createDataFrame(docs, "doc_id long, text string, _id string, numbers int, doc string")
+    found = {r.numbers: r for r in line_dedup.drop_repeated_lines(table).collect()}
+    assert table.columns == list(found[1].asDict())[:-1]
+    assert [found[i].text for i in (1, 2, 3)] == ["\r\n\t\nend", "\r\n\t\nmore", "one line of text"]
+    assert [(found[i]["_id"], found[i].doc, found[i].dropped_lines) for i in (1, 2, 3)] == [("a", "b", 1), ("c", "d", 1), ("e", "f", 0)]
+    assert line_dedup.drop_repeated_lines(table.limit(0)).count() == 0
