@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -28,6 +29,8 @@ from tidemark.llm.tokenizer import SPLIT_PATTERN, encoding, rank_file
 
 #: Characters per chunk, and how far a chunk reaches into the next one.
 CHUNK, OVERLAP = 32_768, 512
+#: Token ids that one decoding step works on.
+PIECE_IDS = 1 << 18
 
 
 @functools.lru_cache(maxsize=1)
@@ -133,40 +136,52 @@ def encode(docs: DataFrame, ranks: bytes | None = None, chunk: int = CHUNK, over
     return short.unionByName(_encode_long(texts.where(F.length("text") > chunk + overlap), ranks, chunk, overlap))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about PIECE_IDS token ids; a longer text stays whole."""
+    for batch in batches:
+        if batch.num_rows:
+            part = np.cumsum(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // PIECE_IDS
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            yield from (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:], strict=False))
+
+
+def _texts(ids: pa.ListArray, ranks: bytes) -> list[bytes]:
+    decode_bytes = encoding(ranks).decode_bytes
+    return [decode_bytes(x.values.to_numpy().tolist()) for x in ids]
+
+
 def decode(encoded: DataFrame, ranks: bytes | None = None) -> DataFrame:
     """``(doc_id, ids, decoded)``: the raw bytes of the ids, one token's after the other's."""
     ranks = ranks or rank_file()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode_bytes = encoding(ranks).decode_bytes
-        for batch in batches:
-            for part in (batch.slice(a, 256) for a in range(0, batch.num_rows, 256)):
-                texts = [decode_bytes(ids) for ids in part["ids"].to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
+        for part in _small(batches):
+            decoded = pa.array(_texts(part["ids"], ranks), pa.binary())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["ids"], decoded], names=["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = [np.asarray(x.values, "<u4") for x in batch["ids"]]
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
+def round_trip_digests(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
+    """Encode and decode every text; token count and digests of the ids (little-endian, 32 bits) and decoded bytes.
+
+    The ids are stored first, so that no task holds the encoder's and the decoder's Python process at once.
+    """
+    ranks = ranks or rank_file()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _small(batches):
+            ids = [x.values.to_numpy().astype("<u4") for x in part["ids"]]
+            columns = [
+                part["doc_id"],
                 pa.array([len(x) for x in ids], pa.int64()),
                 pa.array([hashlib.sha256(x.tobytes()).hexdigest() for x in ids], pa.string()),
-                pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in batch["decoded"]], pa.string()),
-            ],
-            names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-        )
+                pa.array([hashlib.sha256(text).hexdigest() for text in _texts(part["ids"], ranks)], pa.string()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-
-def round_trip_digests(docs: DataFrame, ranks: bytes | None = None) -> DataFrame:
-    """Encode and decode every text; token count and digests of the ids (little-endian, 32 bits) and decoded bytes."""
-    ranks = ranks or rank_file()
-    return decode(encode(docs, ranks), ranks).mapInArrow(
-        _digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+    encoded = written(encode(docs, ranks), "token-ids")
+    return encoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def round_trip_documents(spark, data_dir: str) -> DataFrame:
