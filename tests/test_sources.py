@@ -1,9 +1,12 @@
 """Landed CSV parsing, zip members, CSV round-trips and per-symbol files."""
 
 import io
+import os
+import shutil
 import zipfile
 
-
+import pytest
+from pyspark.sql import functions as F
 
 from tidemark.sources import archives, csv_io, landing, storage, tables
 
@@ -214,3 +217,39 @@ def test_landed_file_in_two_parts(spark, scratch):
         rejected = ingest.read_landing_outcome(spark, f"{root}/sink", "quarantined").collect()
         assert [r.line_no for r in accepted] == [2]
         assert [(r.line_no, r.reason) for r in rejected] == [(3, "bad_number")]
+
+
+def test_members_of_one_archive_are_read_apart(spark):
+    # A made-up drop: many members in one archive, one of them damaged, and an archive with an impossible version.
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as z:
+        for i in range(12):
+            z.writestr(f"prices/etfs/S{i}é.csv", f"Date,Open\r\n{i},1\r\r\n\u2028")
+    whole = bytearray(buffer.getvalue())
+    whole[whole.index(b"S5") + 12] ^= 0xFF
+    late = bytearray(buffer.getvalue())
+    at = late.index(b"PK\x01\x02")
+    late[at + 6] = 99
+    table = spark.createDataFrame([("a", bytes(whole)), ("b", bytes(late)), ("c", None or b"")], "archive_path string, content binary")
+    chunks = archives.member_chunks(table.where("archive_path = 'a'"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert chunks.select(F.spark_partition_id()).distinct().count() > 1
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = archives.archive_lines(table).collect()
+    first = [r for r in rows if r.archive_path == "a"]
+    assert [r.member for r in first if r.failed] == ["prices/etfs/S5é.csv"]
+    assert [r.line for r in sorted(first, key=lambda r: (r.member, r.line_no or 0)) if r.member == "prices/etfs/S3é.csv"] == ["Date,Open", "3,1\r", "\u2028"]
+    assert sum(not r.failed for r in first) == 33
+    assert [(r.member, r.failed) for r in rows if r.archive_path != "a"] == [(None, True)] * 2
+
+
+def test_no_csv_line_or_file_is_left_out_silently(spark, scratch):
+    os.makedirs(f"{scratch}/etfs")
+    header = "Date,Open,High,Low,Close,Volume"
+    with open(f"{scratch}/etfs/A.csv", "w") as f:
+        f.write(f"{header}\n2020-01-02,1,1,1,1,1\n{header}\n")
+    rows = csv_io.scan_price_folders(spark, [f"{scratch}/etfs"]).collect()
+    assert sorted((r.trade_date, r.reason) for r in rows) == [("2020-01-02", None), ("Date", "bad_number")]
+    shutil.copy(f"{scratch}/etfs/A.csv", f"{scratch}/etfs/_B.csv")
+    with pytest.raises(ValueError, match="_B.csv"):
+        csv_io.scan_price_folders(spark, [f"{scratch}/etfs"])

@@ -1,20 +1,19 @@
 """Zip drops of price files, read member by member.
 
 Decompression is the one step Spark has no built-in for, so it runs in
-``mapInPandas``: each task opens its archives from the binary column and
-yields, per price member, its text in chunks of whole lines, or one error
-row when the member fails its checksum or decompression. Splitting the
-chunks into numbered lines is then done by Spark (``split`` and
-``posexplode``), which keeps the Python part to decompression only and
-bounds the size of any single row.
-
-Archives do not split: one archive is read by one task. The input is
-spread so that each task gets few archives (``archives_per_task``).
+``mapInPandas``. A first step reads each archive's directory only and cuts out its
+price members, still packed. They are dealt to tasks one by one, so a single large
+archive keeps many tasks busy. Each gives its text in chunks of whole lines, or one
+error row when it fails its checksum or decompression. Splitting the chunks into
+numbered lines is then done by Spark (``split`` and ``posexplode``), which keeps the
+Python part to decompression only and bounds the size of any single row.
 """
 
 from __future__ import annotations
 
+import bisect
 import io
+import struct
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -63,59 +62,85 @@ def is_price_member(name: str) -> bool:
     return len(parts) >= 2 and parts[-2] in PRICE_FOLDERS and parts[-1].endswith(".csv") and len(parts[-1]) > 4
 
 
-def _member_chunks(archive_path: str, content: bytes) -> Iterator[tuple]:
-    """(archive_path, member, first_line, text, error) for each price member."""
+def _alone(content: bytes, info: zipfile.ZipInfo, end: int) -> bytes:
+    """An archive of just this entry: its stretch of the file, up to ``end``, and a directory that names it."""
+    name = info.orig_filename.encode("utf-8" if info.flag_bits & 0x800 else "cp437")
+    data = content[info.header_offset : end]
+    year, month, day, hour, minute, second = info.date_time
+    entry = struct.pack(
+        zipfile.structCentralDir, zipfile.stringCentralDir, info.create_version, info.create_system, info.extract_version, 0,
+        info.flag_bits, info.compress_type, hour << 11 | minute << 5 | second // 2, (year - 1980) << 9 | month << 5 | day,
+        info.CRC, info.compress_size, info.file_size, len(name), 0, 0, 0, 0, 0, 0,
+    )
+    close = struct.pack(zipfile.structEndArchive, zipfile.stringEndArchive, 0, 0, 1, 1, len(entry + name), len(data), 0)
+    return data + entry + name + close
+
+
+def _split_archive(content: bytes) -> Iterator[tuple]:
+    """(member_no, member, packed, error) of each price member; only the directory is read."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-    except zipfile.BadZipFile as exc:
-        # The directory itself is unreadable: no member can be listed.
-        yield (archive_path, None, None, None, f"unreadable archive: {exc}")
+    except Exception as exc:  # a broken directory can fail in many ways, and then no member can be listed
+        yield 0, None, None, f"unreadable archive: {exc}"
         return
     with zf:
-        for info in zf.infolist():
-            if info.is_dir() or not is_price_member(info.filename):
-                continue
-            try:
-                data = zf.read(info)
-            except Exception as exc:  # every codec has its own errors; encrypted members raise RuntimeError
-                yield (archive_path, info.filename, None, None, f"{type(exc).__name__}: {exc}")
-                continue
-            text = data.decode("utf-8", errors="replace")
-            if text.startswith("\ufeff"):
-                text = text[1:]
-            if text.endswith("\n"):
-                text = text[:-1]
-            elif text == "":
-                # An empty member: read, but without lines.
-                yield (archive_path, info.filename, None, None, None)
-                continue
-            lines = text.split("\n")
-            start, size, first = 0, 0, 1
-            for i, line in enumerate(lines):
-                size += len(line) + 1
-                if size >= CHUNK_BYTES:
-                    yield (archive_path, info.filename, first, "\n".join(lines[start : i + 1]), None)
-                    start, size, first = i + 1, 0, i + 2
-            if start < len(lines):
-                yield (archive_path, info.filename, first, "\n".join(lines[start:]), None)
+        starts = sorted({info.header_offset for info in zf.infolist()} | {zf.start_dir})
+        for number, info in enumerate(zf.infolist(), start=1):
+            if not info.is_dir() and is_price_member(info.filename):
+                try:
+                    yield number, info.filename, _alone(content, info, starts[bisect.bisect(starts, info.header_offset)]), None
+                except Exception as exc:  # directory fields that no archive can have
+                    yield number, info.filename, None, f"{type(exc).__name__}: {exc}"
+
+
+def _member_chunks(archive_path: str, member: str, packed: bytes) -> Iterator[tuple]:
+    """(archive_path, member, first_line, text, error) of one price member."""
+    try:
+        with zipfile.ZipFile(io.BytesIO(packed)) as zf:
+            data = zf.read(zf.infolist()[0])
+    except Exception as exc:  # every codec has its own errors; encrypted members raise RuntimeError
+        yield archive_path, member, None, None, f"{type(exc).__name__}: {exc}"
+        return
+    text = data.decode("utf-8", errors="replace").removeprefix("\ufeff")
+    if text == "":
+        # An empty member: read, but without lines.
+        yield archive_path, member, None, None, None
+        return
+    lines = text.removesuffix("\n").split("\n")
+    start, size, first = 0, 0, 1
+    for i, line in enumerate(lines):
+        size += len(line) + 1
+        if size >= CHUNK_BYTES:
+            yield archive_path, member, first, "\n".join(lines[start : i + 1]), None
+            start, size, first = i + 1, 0, i + 2
+    if start < len(lines):
+        yield archive_path, member, first, "\n".join(lines[start:]), None
+
+
+def _split_archives(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["archive_path"], batch["content"]):
+            for row in _split_archive(bytes(content)):
+                yield pd.DataFrame([(path, *row)], columns=["archive_path", "member_no", "member", "packed", "error"])
 
 
 def _read_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     cols = [f.name for f in MEMBER_CHUNK_SCHEMA.fields]
     for batch in batches:
-        for path, content in zip(batch["archive_path"], batch["content"]):
-            for row in _member_chunks(path, bytes(content)):
+        for path, member, packed, error in zip(batch["archive_path"], batch["member"], batch["packed"], batch["error"]):
+            rows = [(path, member, None, None, error)] if packed is None else _member_chunks(path, member, bytes(packed))
+            for row in rows:
                 yield pd.DataFrame([row], columns=cols)
 
 
-def member_chunks(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
-    """Price-member text chunks and error rows of each archive (one Python pass per archive)."""
+def member_chunks(archives: DataFrame) -> DataFrame:
+    """Price-member text chunks and error rows of each archive; its members are unpacked by several tasks."""
     # Ship this module's code with the task, so executors need no install of it.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    n = archives.select("archive_path").count()
-    tasks = max(1, -(-n // archives_per_task))
-    spread = archives.select("archive_path", "content").repartition(tasks, "archive_path")
-    return spread.mapInPandas(_read_members, MEMBER_CHUNK_SCHEMA)
+    packed = archives.select("archive_path", "content").mapInPandas(
+        _split_archives, "archive_path string, member_no int, member string, packed binary, error string"
+    )
+    return packed.repartition("archive_path", "member_no").mapInPandas(_read_members, MEMBER_CHUNK_SCHEMA)
 
 
 def _manifest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -160,7 +185,7 @@ def member_manifest(archives: DataFrame) -> DataFrame:
     return found.select("archive_path", received, "member_no", "member", "size_bytes", "price_member", "failed", "error")
 
 
-def archive_lines(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
+def archive_lines(archives: DataFrame) -> DataFrame:
     """One row per line of each readable price member, one error row per unreadable member.
 
     Line rows have ``failed`` false and a NULL ``error``; an error row has
@@ -168,7 +193,7 @@ def archive_lines(archives: DataFrame, archives_per_task: int = 1) -> DataFrame:
     split at newlines with a trailing carriage return removed; a final
     newline starts no extra line and empty lines count.
     """
-    return lines_from_chunks(member_chunks(archives, archives_per_task))
+    return lines_from_chunks(member_chunks(archives))
 
 
 def lines_from_chunks(chunks: DataFrame) -> DataFrame:
@@ -180,7 +205,7 @@ def lines_from_chunks(chunks: DataFrame) -> DataFrame:
         "archive_path",
         "member",
         (F.col("first_line") + F.col("_i")).cast("int").alias("line_no"),
-        F.regexp_replace("_line", r"\r$", "").alias("line"),
+        F.regexp_replace("_line", r"\r\z", "").alias("line"),
         F.lit(False).alias("failed"),
         F.lit(None).cast("string").alias("error"),
     )

@@ -153,12 +153,16 @@ def scan_price_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
     Columns are found by each file's own header. Returns every line but the
     headers with file_path, symbol, trade_date (text as written), the six values,
     and the ``reason`` and ``line`` of rejected ones. Large files are read in
-    parts, so lines carry no numbers; a header repeated inside its file is
-    skipped. An empty folder raises, like a missing one.
+    parts, so lines carry no numbers; a header repeated inside its file is a
+    rejected line. An empty folder raises, like a missing one, and so does a file whose
+    name starts with ``_`` or ``.``, which Spark would leave out.
     """
     for folder in folders:
-        if not [p for p in storage.list_files(spark, folder, recursive=False) if p.endswith(".csv")]:
+        names = [p.rsplit("/", 1)[-1] for p in storage.list_files(spark, folder, recursive=False) if p.endswith(".csv")]
+        if not names:
             raise FileNotFoundError(f"no CSV files in {folder}")
+        if hidden := [n for n in names if n[0] in "_."]:
+            raise ValueError(f"rename the hidden files in {folder}: {', '.join(hidden[:5])}")
     lines = (
         spark.read.option("pathGlobFilter", "*.csv")
         .text(folders)
@@ -169,8 +173,8 @@ def scan_price_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    headers = lines.where("start = 0").groupBy("file_path").agg(F.min_by("line", "place").alias("header"))
-    data = lines.join(headers, "file_path").where("line <> header").select("file_path", F.lit(2).alias("line_no"), "line")
+    headers = lines.where("start = 0").groupBy("file_path").agg(F.min_by("line", "place").alias("header"), F.min("place").alias("top"))
+    data = lines.join(headers, "file_path").where("place <> top").select("file_path", F.lit(2).alias("line_no"), "line")
     numbered = data.unionByName(headers.select("file_path", F.lit(1).alias("line_no"), F.col("header").alias("line")))
     classified = landing.classify_lines(numbered, ["file_path"], check_dates=False)
     return classified.where("line_no > 1 OR reason IS NOT NULL").select(
