@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck, multiset
-from tidemark.plans import audits, backtest, drift, files, history, ingest, model, prices, requests
+from tidemark.plans import audits, backtest, drift, files, history, ingest, model, prices, requests, retention
 
 
 CASES = [
@@ -31,6 +31,8 @@ CASES = [
     (files.lookup_csv_roundtrip, files.LOOKUP_CSV_ROUNDTRIP_SQL),
     (files.export_symbol_csv, files.EXPORT_SYMBOL_CSV_SQL),
     (history.bars_as_of, history.BARS_AS_OF_SQL),
+    (history.rebase_adj_close, history.REBASED_ADJ_CLOSE_SQL),
+    (retention.prune_raw_deliveries, retention.NEEDED_LINES_SQL),
     (history.features_as_of, history.FEATURES_AS_OF_SQL),
     (history.feature_changes, history.FEATURE_CHANGES_SQL),
     (history.bars_latest_upsert, history.BAR_TABLE_SQL),

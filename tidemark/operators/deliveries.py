@@ -39,7 +39,9 @@ def delivery_times(rows: DataFrame) -> DataFrame:
 
 
 def with_delivery_time(rows: DataFrame) -> DataFrame:
-    """Attach each line's delivery time (shuffle join on ``delivery_id``)."""
+    """Attach each line's delivery time (shuffle join on ``delivery_id``); rows that carry it keep it."""
+    if "delivery_time" in rows.columns:
+        return rows
     return rows.join(delivery_times(rows), "delivery_id")
 
 
