@@ -4,9 +4,10 @@ A signature holds the minima of many hash functions over a document's word
 shingles. Each tree of the forest sorts the documents by its own run of
 signature values; documents that agree in the first of them are likely
 near-duplicates. Where few agree, all of them are compared. Where many do, as
-among documents with a long common template, neighbours are compared first, and
-an exact join on rare shingles then finds every link between the groups so far.
-Comparisons use the full shingle sets, so every link is exact.
+among documents with a long common template, neighbours with the longest common
+prefixes are compared first, and an exact join on rare shingles then finds every
+link between the groups so far. Comparisons use the full shingle sets,
+so every link is exact.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -30,8 +31,8 @@ SHINGLE, SIMILARITY = 5, 75
 TREES, DEPTH, ROOT = 20, 4, 2
 #: Up to so many documents of a region are all compared with each other.
 SMALL = 16
-#: How many places before itself a document of a larger region looks for neighbours.
-STEPS = (1, 2, 4, 8)
+#: Of its neighbours in larger regions, each document meets so many: those with the longest common prefixes.
+NEAREST = 4
 #: Documents whose shingles are counted to tell frequent ones from rare ones.
 COUNTED = 2000
 
@@ -118,19 +119,33 @@ def neighbours(sketches: DataFrame) -> DataFrame:
 
     A tree's regions are the documents that agree in its first ROOT values. In
     regions of up to SMALL documents all pairs are candidates. Larger ones are
-    sorted by the remaining values, and each document meets those STEPS places
-    before it and the region's first: the number of pairs is linear in the
-    documents. ``between_groups`` finds what this leaves out.
+    sorted by the remaining values, and a document's neighbours are the one before
+    it and the region's smallest. Over all trees it meets the NEAREST of them, by
+    the signature values that their common prefixes hold together, so the number of
+    pairs is linear in the documents. ``between_groups`` finds what this leaves out.
     """
     values = [F.get("signature", F.col("tree") * DEPTH + i).alias(f"v{i}") for i in range(DEPTH)]
     trees = sketches.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     region = Window.partitionBy("tree", *(f"v{i}" for i in range(ROOT)))
     order = region.orderBy(*(f"v{i}" for i in range(ROOT, DEPTH)), "doc_id")
-    some = F.array(*(F.lag("doc_id", k).over(order) for k in STEPS), F.first("doc_id").over(order), "doc_id")
-    every = F.collect_list("doc_id").over(order.rowsBetween(1 - SMALL, -1))
+    agree, prefix = F.lit(True), F.lit(ROOT)
+    for value in (f"v{i}" for i in range(ROOT, DEPTH)):
+        agree = agree & F.lag(value).over(order).eqNullSafe(F.col(value))
+        prefix = prefix + agree.cast("int")
+
+    def candidate(doc_id: Column, common: Column) -> Column:
+        return F.struct(doc_id.alias("a"), common.cast("int").alias("common"))
+
+    some = F.array(candidate(F.lag("doc_id").over(order), prefix), candidate(F.min("doc_id").over(region), F.lit(ROOT)), candidate(F.col("doc_id"), F.lit(None)))
+    every = F.transform(F.collect_list("doc_id").over(order.rowsBetween(1 - SMALL, -1)), lambda a: candidate(a, F.lit(None)))
     near = F.when(F.count("*").over(region) > SMALL, some).otherwise(every)
     pairs = trees.select("doc_id", "tree", *values).select(F.col("doc_id").alias("b"), near.alias("near"))
-    pairs = pairs.select("b", F.explode("near").alias("a")).where("a IS NOT NULL")
+    pairs = pairs.select("b", F.explode("near").alias("near")).select("b", "near.*").where("a IS NOT NULL")
+
+    # Pairs without a prefix length are certain: they are kept and take no place among the nearest.
+    pairs = pairs.groupBy("a", "b").agg(F.sum("common").alias("common"), F.bool_or(F.isnull("common") | (F.col("a") == F.col("b"))).alias("certain"))
+    rank = F.row_number().over(Window.partitionBy("b", "certain").orderBy(F.desc("common"), "a"))
+    pairs = pairs.withColumn("rank", rank).where(F.col("certain") | (F.col("rank") <= NEAREST))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
