@@ -187,3 +187,14 @@ def test_blank_lines_and_clashing_columns(spark):
     assert [found[i].text for i in (1, 2, 3)] == ["\r\n\t\nend", "\r\n\t\nmore", "one line of text"]
     assert [(found[i]["_id"], found[i].doc, found[i].dropped_lines) for i in (1, 2, 3)] == [("a", "b", 1), ("c", "d", 1), ("e", "f", 0)]
     assert line_dedup.drop_repeated_lines(table.limit(0)).count() == 0
+
+
+def test_lines_that_are_connected_are_not_compared_again(spark):
+    lines = [f"a line of text that is repeated with another number: {i}" for i in range(8)] + ["something else altogether"]
+    texts = spark.createDataFrame(list(enumerate(lines)), "hash long, line string")
+    pairs = spark.createDataFrame([(a, b, a == 0) for b in range(9) for a in range(b)], "a long, b long, first boolean")
+    assert {(r.a, r.b) for r in line_dedup._links(pairs, texts).collect()} == {(0, b) for b in range(1, 8)}
+    # Lines that the first pairs leave apart are still connected by others.
+    chain = pairs.withColumn("first", F.expr("b = a + 1 AND b <> 4"))
+    groups = connected_components(line_dedup._links(chain, texts)).collect()
+    assert {r.node: r.component for r in groups} == dict.fromkeys(range(8), 0)
