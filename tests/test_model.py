@@ -159,3 +159,14 @@ def test_drift_against_brute_force(spark, scratch):
         assert r.out_of_range == sum(not min(learned) <= v <= max(learned) for v in mine)
     empty = drift.monthly_drift(checked, training.limit(0), f"{scratch}/none").collect()
     assert len(empty) == 6 and {(r.out_of_range, r.distance) for r in empty} == {(None, None)}
+
+
+def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(model, "TASK_ROWS", 100)
+    rows = spark.range(950).selectExpr("id * 1.5D AS vol_moving_avg", "id % 7 * 1D AS adj_close_rolling_med", "id AS volume", "id % 2 = 1 AS is_test").coalesce(1)
+    forest = model.fit(rows, numTrees=2, maxDepth=2)
+    assert model.predict(forest, rows).count() == 950
+    spread = model.spread(rows)
+    assert spread.rdd.getNumPartitions() == 10 and max(spread.rdd.glom().map(len).collect()) < 300
+    assert sorted(r.volume for r in spread.collect()) == list(range(950))
+    assert model.spread(rows.limit(100)).count() == 100
