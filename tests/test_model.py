@@ -170,3 +170,21 @@ def test_training_rows_are_spread_over_tasks(spark, monkeypatch):
     assert spread.rdd.getNumPartitions() == 10 and max(spread.rdd.glom().map(len).collect()) < 300
     assert sorted(r.volume for r in spread.collect()) == list(range(950))
     assert model.spread(rows.limit(100)).count() == 100
+
+
+def test_large_training_tables_are_gathered_into_weighted_rows(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("pmod(hash(id), 5000) / 10D AS vol_moving_avg", "pmod(hash(id, 1), 3000) / 10D AS adj_close_rolling_med")
+    rows = rows.selectExpr("*", "floor(vol_moving_avg / 100) * 1000D + floor(adj_close_rolling_med / 100) * 50 AS volume", "false AS is_test").cache()
+    plain = model.gathered(rows)
+    assert plain.count() == 60_000 and plain.where("weight <> 1").count() == 0
+    exact = model.predict(model.fit(rows, numTrees=20), rows, "exact")
+    monkeypatch.setattr(model, "FIT_ROWS", 12_000)
+    monkeypatch.setattr(model, "BANDS", 100)
+    few = model.gathered(rows).cache()
+    assert 12_000 <= few.count() < 13_000 and few.agg(F.max("weight")).first()[0] == 5
+    # No row is lost, and no sum changes.
+    for column in ("1", "volume", "vol_moving_avg", "adj_close_rolling_med"):
+        assert few.selectExpr(f"sum(weight * {column})").first()[0] == pytest.approx(rows.selectExpr(f"sum({column})").first()[0] if column != "1" else 60_000)
+    both = model.predict(model.fit(rows, numTrees=20), exact)
+    errors = both.selectExpr("avg(abs(volume - exact)) AS exact", "avg(abs(volume - prediction)) AS gathered", "avg(volume) AS mean").first()
+    assert errors.gathered < errors.exact + 0.01 * errors.mean
