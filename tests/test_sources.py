@@ -2,6 +2,7 @@
 
 import io
 import os
+import pathlib
 import shutil
 import zipfile
 
@@ -253,3 +254,13 @@ def test_no_csv_line_or_file_is_left_out_silently(spark, scratch):
     shutil.copy(f"{scratch}/etfs/A.csv", f"{scratch}/etfs/_B.csv")
     with pytest.raises(ValueError, match="_B.csv"):
         csv_io.scan_price_folders(spark, [f"{scratch}/etfs"])
+
+
+def test_files_move_to_new_and_old_folders(spark, scratch):
+    names = [f"{scratch}/{i}.txt" for i in range(4)]
+    for name in names:
+        pathlib.Path(name).write_text(name)
+    pathlib.Path(f"{scratch}/old").mkdir()
+    storage.rename_files(spark, scratch, {name: f"{scratch}/{'old' if i % 2 else 'new/deep'}/{i}" for i, name in enumerate(names)})
+    found = {f.removeprefix(f"file:{scratch}/") for f in storage.list_files(spark, scratch)}
+    assert found == {"new/deep/0", "old/1", "new/deep/2", "old/3"} and storage.list_files(spark, scratch, recursive=False) == []
