@@ -256,6 +256,19 @@ def test_no_csv_line_or_file_is_left_out_silently(spark, scratch):
         csv_io.scan_price_folders(spark, [f"{scratch}/etfs"])
 
 
+def test_folder_scan_moves_no_lines(spark, scratch):
+    with_header = "Date,Open,High,Low,Close,Adj Close,Volume\n2020-01-02,1,2,3,4,5,6\n"
+    pathlib.Path(f"{scratch}/etfs").mkdir()
+    for name in ("A", "B#1"):
+        pathlib.Path(f"{scratch}/etfs/{name}.csv").write_text(with_header)
+    scanned = csv_io.scan_price_folders(spark, [f"{scratch}/etfs"]).where("reason IS NULL")
+    assert {(r.symbol, r.volume) for r in scanned.collect()} == {("A", 6.0), ("B#1", 6.0)}
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "SortAggregate" not in plan
+    # Each line is cut at its commas in one place, not once for every field.
+    assert scanned._jdf.queryExecution().optimizedPlan().toString().count(", ,, -1)") <= 3
+
+
 def test_files_move_to_new_and_old_folders(spark, scratch):
     names = [f"{scratch}/{i}.txt" for i in range(4)]
     for name in names:
