@@ -201,3 +201,13 @@ def test_feed_changes_equal_full_builds(spark, request, scratch, which):
             want.append((n, *(r[c] for c in ("symbol", "trade_date", "rows_before", "rows_after", "change")), *((row.vol_moving_avg, row.adj_close_rolling_med) if row else (None, None))))
         assert multiset(r for r in got if r.batch_no == n) == multiset(want)
         before = after
+
+
+def test_rebasing_takes_more_tasks_for_more_rows(spark, scratch, monkeypatch):
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    lines = [(f"etfs/S{i}.csv", i, 2 + d, f"2023-01-{d + 1:02d}", 1.0, 1.0, 1.0, 2.0, 1.0, 5.0, at) for i in range(40) for d in range(20)]
+    spark.createDataFrame(lines, tables.PRICE_ROWS_SCHEMA).write.parquet(f"{scratch}/price_rows.parquet")
+    monkeypatch.setattr(history, "REBASE_ROWS", 100)
+    rebased = history.rebase_adj_close(spark, scratch)
+    assert rebased.select(F.spark_partition_id()).distinct().count() > 4
+    assert rebased.where("factor = 1 AND adj_close_rebased = 1").count() == 800
