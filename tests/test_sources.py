@@ -3,6 +3,7 @@
 import io
 import os
 import pathlib
+import re
 import shutil
 import zipfile
 
@@ -269,6 +270,24 @@ def test_folder_scan_moves_no_lines(spark, scratch):
     assert scanned._jdf.queryExecution().optimizedPlan().toString().count(", ,, -1)") <= 3
 
 
+def test_line_parsing_stays_short_enough_to_be_compiled(spark, scratch, capsys):
+    pathlib.Path(f"{scratch}/etfs").mkdir()
+    pathlib.Path(f"{scratch}/etfs/A.csv").write_text("Date,Open,High,Low,Close,Volume\n2020-01-02,1,nan,NaN,N/A,\n2020-01-03,1,2,3,NAN,5\n")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        scanned = csv_io.scan_price_folders(spark, [f"{scratch}/etfs"])
+        scanned.explain(mode="codegen")
+        rows = {r.trade_date: r for r in scanned.collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Java interprets longer methods, and Spark functions that test every element of an array.
+    assert len(sizes) > 2 and max(sizes) < 8000, sizes
+    assert "forall(" not in scanned._jdf.queryExecution().optimizedPlan().toString()
+    assert [rows["2020-01-02"][c] for c in ("open_px", "high_px", "low_px", "close_px", "adj_close", "volume", "reason")] == [1.0, *[None] * 6]
+    assert rows["2020-01-03"].reason == "bad_number"
+
+
 def test_files_move_to_new_and_old_folders(spark, scratch):
     names = [f"{scratch}/{i}.txt" for i in range(4)]
     for name in names:

@@ -12,7 +12,7 @@ from tidemark.functions.columns import (
     VALUE_COLUMNS,
 )
 from tidemark.functions.dates import strict_date, utc_date
-from tidemark.functions.numbers import ascii_trim, finite_or_null, is_ascii_number, is_null_token
+from tidemark.functions.numbers import ascii_trim, finite_or_null, is_ascii_number, is_null_token, is_number_or_null_token
 from tidemark.functions.requests import parse_request_value, request_status
 from tidemark.functions.split import split_bucket, is_test_row
 from tidemark.functions.symbols import file_name, symbol_from_path
@@ -28,6 +28,7 @@ __all__ = [
     "finite_or_null",
     "is_ascii_number",
     "is_null_token",
+    "is_number_or_null_token",
     "is_test_row",
     "parse_request_value",
     "request_status",
